@@ -24,6 +24,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
@@ -31,8 +33,6 @@ def norm(v):
             # a map read back as a list of (key, value) pairs
             return tuple(sorted((norm(a), norm(b)) for a, b in v))
         return tuple(norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
