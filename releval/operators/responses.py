@@ -37,3 +37,110 @@ def build_search_params(
     for k, v in flags.items():
         kv += [F.lit(k), F.lit(str(v))]
     return df.withColumn("params", F.create_map(*kv))
+
+
+def classify_responses(df: DataFrame, top: int = TOP) -> DataFrame:
+    """Add ``status``, ``n_hits`` and ``hits`` (the hit array as
+    array<variant>, NULL unless the answer holds one).
+
+    Each body is parsed once; the parsed value is staged in its own column so
+    the later tests reuse it.  n_hits is the full array length for
+    no_results, malformed_hit and ok (0 for a JSON null), else NULL.
+    """
+    staged = (
+        df.withColumn("_parsed", js.parse_body(F.col("body")))
+        .withColumn("_hv", js.hits_value(F.col("_parsed")))
+        .withColumn("hits", js.as_variant_array(F.col("_hv")))
+    )
+    hv, arr, code = F.col("_hv"), F.col("hits"), F.col("http_status")
+    status = (
+        F.when(code.isNull() | (code >= 400), F.lit(js.HTTP_ERROR))
+        .when(F.col("_parsed").isNull(), F.lit(js.INVALID_JSON))
+        .when(hv.isNull(), F.lit(js.MISSING_KEYS))
+        .when(js.is_json_null(hv), F.lit(js.NO_RESULTS))
+        .when(~js.is_json_array(hv), F.lit(js.MISSING_KEYS))
+        .when(F.size(arr) == 0, F.lit(js.NO_RESULTS))
+        .when(F.exists(F.slice(arr, 1, top), lambda h: ~js.is_well_formed_hit(h)), F.lit(js.MALFORMED_HIT))
+        .otherwise(F.lit(js.OK))
+    )
+    n_hits = F.when(
+        status.isin(js.NO_RESULTS, js.MALFORMED_HIT, js.OK),
+        F.when(js.is_json_null(hv), F.lit(0)).otherwise(F.size(arr)),
+    )
+    return (
+        staged.withColumn("status", status)
+        .withColumn("n_hits", n_hits.cast("int"))
+        .withColumn("hits", F.when(js.is_json_array(hv), arr))
+        .drop("_parsed", "_hv")
+    )
+
+
+def drop_failed_responses(classified: DataFrame) -> DataFrame:
+    """Keep usable answers only."""
+    return classified.where(F.col("status") == F.lit(js.OK))
+
+
+def hit_rows(hits: Column) -> Column:
+    """array<variant> of hits -> array<struct<pos, result, score>>."""
+    return F.transform(
+        hits,
+        lambda h, i: F.struct(
+            i.alias("pos"), js.title_text(h).alias("result"), js.score_value(h).alias("score")
+        ),
+    )
+
+
+def explode_hits(df: DataFrame, hits: str = "hits") -> DataFrame:
+    """One row per hit, with its 0-based position ``pos``, ``result`` (the
+    title, NULL unless a JSON string) and ``score`` (NULL unless a number)."""
+    return df.withColumn("_h", F.explode(hit_rows(F.col(hits)))).select(
+        *[c for c in df.columns if c != hits],
+        F.col("_h.pos").alias("pos"), F.col("_h.result").alias("result"), F.col("_h.score").alias("score"),
+    )
+
+
+def limit_top_hits(df: DataFrame, top: int = TOP, hits: str = "hits") -> DataFrame:
+    """Bound each answer's pool to its first ``top`` hits."""
+    return df.withColumn(hits, F.slice(F.col(hits), 1, top))
+
+
+def sampled_hit_rows(hits: Column, term: Column, k: int = K, top: int = TOP, seed: int = SEED) -> Column:
+    """min(k, n) of the first ``top`` hits, uniformly without replacement:
+    the k smallest u('hit', term, pos), ties by pos.  Works inside the row,
+    so sampling never shuffles."""
+    keyed = F.transform(
+        F.slice(hits, 1, top),
+        lambda h, i: F.struct(
+            hash_uniform(seed, "hit", term, i).alias("u"),
+            i.alias("pos"),
+            js.title_text(h).alias("result"),
+            js.score_value(h).alias("score"),
+        ),
+    )
+    return F.slice(F.array_sort(keyed), 1, k)
+
+
+def sample_hits(df: DataFrame, k: int = K, top: int = TOP, seed: int = SEED, hits: str = "hits") -> DataFrame:
+    """One row per sampled hit (pos, result, score) of each answer."""
+    sampled = sampled_hit_rows(F.col(hits), F.col("term"), k, top, seed)
+    return df.withColumn("_h", F.explode(sampled)).select(
+        *[c for c in df.columns if c != hits],
+        F.col("_h.pos").alias("pos"), F.col("_h.result").alias("result"), F.col("_h.score").alias("score"),
+    )
+
+
+def latest_responses(df: DataFrame, cols: list[str]) -> DataFrame:
+    """The latest answer of each (term, language): latest fetched_at, then
+    largest response_id.  Only ``cols`` travel through the shuffle, so
+    callers reduce answers to small columns first; partial aggregation keeps
+    repeated calls from piling up in one task."""
+    order = F.struct("fetched_at", "response_id")
+    picked = df.groupBy("term", "language").agg(
+        F.max_by(F.struct(*cols), order).alias("_latest")
+    )
+    return picked.select("term", "language", *[F.col(f"_latest.{c}").alias(c) for c in cols])
+
+
+def sort_hits_by_score(df: DataFrame) -> DataFrame:
+    """Sampled hits by search, then descending score, ties by result."""
+    return df.orderBy("search_id", F.col("score").desc(), F.col("result").asc())
