@@ -13,11 +13,13 @@ answer.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from releval.operators import blocklist as bl
 from releval.operators import requests as rq
@@ -27,6 +29,11 @@ from releval.operators import terms as tm
 from releval.operators.ids import number_bounded
 from releval.session import ensure_checkpoint_dir
 from releval.sources import schemas
+from pyspark import cloudpickle
+
+# Functions of this module run in Python workers; ship them by value so the
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Transport = Callable[[dict], tuple]
 
@@ -77,7 +84,9 @@ def fetch_search_responses(
     are returned.  ``num_partitions`` bounds the calls in flight (1 keeps the
     service's load sequential)."""
     with_params = rs.build_search_params(queries, top=top)
-    out_schema = queries.schema.add("http_status", "int").add("body", "string")
+    out_schema = T.StructType(
+        queries.schema.fields + [T.StructField("http_status", T.IntegerType()), T.StructField("body", T.StringType())]
+    )
     cols = queries.columns
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
