@@ -23,6 +23,16 @@ OK = "ok"
 _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body``.
+
+    Catalyst inlines column aliases into every expression that uses them
+    (and into pushed-down filters), which would parse a body once per use; a
+    lambda variable is bound once.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def parse_body(body: Column) -> Column:
     """VARIANT of the body, NULL when it is not valid JSON (or is empty)."""
     return F.try_parse_json(body)
@@ -73,14 +83,12 @@ def is_well_formed_hit(hit: Column) -> Column:
 
 def title_text(hit: Column) -> Column:
     """The hit's title when it is a JSON string, else NULL."""
-    t = hit_title(hit)
-    return F.when(is_json_string(t), F.try_variant_get(t, "$", "string"))
+    return let(hit_title(hit), lambda t: F.when(is_json_string(t), F.try_variant_get(t, "$", "string")))
 
 
 def score_value(hit: Column) -> Column:
     """The hit's score as a double when it is a JSON number, else NULL."""
-    s = hit_score(hit)
-    return F.when(is_json_number(s), F.try_variant_get(s, "$", "double"))
+    return let(hit_score(hit), lambda s: F.when(is_json_number(s), F.try_variant_get(s, "$", "double")))
 
 
 def decode_json_string(text: Column) -> Column:

@@ -28,38 +28,42 @@ RANK_RATINGS = {"deprecated": -1, "preferred": 1}
 MEDIA_SITES = ("commonswiki",)
 
 
-def _claim_structs() -> Column:
-    """claims as array<struct<pos, claim_id, property, snak_type, rank, value>>.
+def _zipped(**fields: Column) -> Column:
+    """Per-field arrays of one array of structs zipped back into structs.
 
-    Built from per-field arrays so the reader only loads those fields.
+    Extracting each field as ``array.field`` lets Parquet read only those
+    nested fields; zipping them once keeps the per-row work linear.
     """
-    ranks = F.col("claims.rank")
+    return F.arrays_zip(*[c.alias(name) for name, c in fields.items()])
+
+
+def _with_positions(zipped: Column, names: Sequence[str]) -> Column:
     return F.transform(
-        ranks,
-        lambda r, i: F.struct(
-            i.alias("pos"),
-            F.col("claims.id")[i].alias("claim_id"),
-            F.col("claims.mainSnak.property")[i].alias("property"),
-            F.col("claims.mainSnak.typ")[i].alias("snak_type"),
-            r.alias("rank"),
-            F.col("claims.mainSnak.dataValue.value")[i].alias("value"),
-        ),
+        zipped, lambda e, i: F.struct(i.alias("pos"), *[e[n].alias(n) for n in names])
     )
 
 
+def _claim_structs() -> Column:
+    """claims as array<struct<pos, claim_id, property, snak_type, rank, value>>."""
+    fields = {
+        "claim_id": F.col("claims.id"),
+        "property": F.col("claims.mainSnak.property"),
+        "snak_type": F.col("claims.mainSnak.typ"),
+        "rank": F.col("claims.rank"),
+        "value": F.col("claims.mainSnak.dataValue.value"),
+    }
+    return _with_positions(_zipped(**fields), list(fields))
+
+
 def _ranked_claim_structs(prop: str, ranks: Sequence[str] | None) -> Column:
     """Image statements of the wanted ranks, with their position, filtered
     before any explode."""
-    ranks_col = F.col("claims.rank")
-    structs = F.transform(
-        ranks_col,
-        lambda r, i: F.struct(
-            i.alias("pos"),
-            F.col("claims.mainSnak.property")[i].alias("property"),
-            r.alias("rank"),
-            F.col("claims.mainSnak.dataValue.value")[i].alias("value"),
-        ),
-    )
+    fields = {
+        "property": F.col("claims.mainSnak.property"),
+        "rank": F.col("claims.rank"),
+        "value": F.col("claims.mainSnak.dataValue.value"),
+    }
+    structs = _with_positions(_zipped(**fields), list(fields))
 
     def keep(c: Column) -> Column:
         cond = c["property"] == F.lit(prop)
@@ -71,15 +75,8 @@ def _ranked_claim_structs(prop: str, ranks: Sequence[str] | None) -> Column:
 
 
 def _link_structs(excluded_sites: Sequence[str] | None) -> Column:
-    sites = F.col("siteLinks.site")
-    structs = F.transform(
-        sites,
-        lambda s, i: F.struct(
-            i.alias("pos"),
-            s.alias("site"),
-            F.col("siteLinks.title")[i].alias("title"),
-        ),
-    )
+    fields = {"site": F.col("siteLinks.site"), "title": F.col("siteLinks.title")}
+    structs = _with_positions(_zipped(**fields), list(fields))
     if excluded_sites is None:
         return structs
     return F.filter(structs, lambda l: l["site"].isNotNull() & ~l["site"].isin(*excluded_sites))

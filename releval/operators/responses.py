@@ -39,39 +39,53 @@ def build_search_params(
     return df.withColumn("params", F.create_map(*kv))
 
 
+def _classification(parsed: Column, code: Column, top: int) -> Column:
+    """struct<status, n_hits, hits> of one parsed body."""
+
+    def with_hits_value(hv: Column) -> Column:
+        def with_array(arr: Column) -> Column:
+            is_array = js.is_json_array(hv)
+            is_null = js.is_json_null(hv)
+            status = (
+                F.when(code.isNull() | (code >= 400), F.lit(js.HTTP_ERROR))
+                .when(parsed.isNull(), F.lit(js.INVALID_JSON))
+                .when(hv.isNull(), F.lit(js.MISSING_KEYS))
+                .when(is_null, F.lit(js.NO_RESULTS))
+                .when(~is_array, F.lit(js.MISSING_KEYS))
+                .when(F.size(arr) == 0, F.lit(js.NO_RESULTS))
+                .when(F.exists(F.slice(arr, 1, top), lambda h: ~js.is_well_formed_hit(h)), F.lit(js.MALFORMED_HIT))
+                .otherwise(F.lit(js.OK))
+            )
+            n_hits = F.when(
+                status.isin(js.NO_RESULTS, js.MALFORMED_HIT, js.OK),
+                F.when(is_null, F.lit(0)).otherwise(F.size(arr)),
+            )
+            return F.struct(
+                status.alias("status"),
+                n_hits.cast("int").alias("n_hits"),
+                F.when(is_array, arr).alias("hits"),
+            )
+
+        return js.let(js.as_variant_array(hv), with_array)
+
+    return js.let(js.hits_value(parsed), with_hits_value)
+
+
 def classify_responses(df: DataFrame, top: int = TOP) -> DataFrame:
     """Add ``status``, ``n_hits`` and ``hits`` (the hit array as
     array<variant>, NULL unless the answer holds one).
 
-    Each body is parsed once; the parsed value is staged in its own column so
-    the later tests reuse it.  n_hits is the full array length for
-    no_results, malformed_hit and ok (0 for a JSON null), else NULL.
+    Each body is parsed once per evaluation and every test reuses the parsed
+    value.  n_hits is the full array length for no_results, malformed_hit and
+    ok (0 for a JSON null), else NULL.
     """
-    staged = (
-        df.withColumn("_parsed", js.parse_body(F.col("body")))
-        .withColumn("_hv", js.hits_value(F.col("_parsed")))
-        .withColumn("hits", js.as_variant_array(F.col("_hv")))
-    )
-    hv, arr, code = F.col("_hv"), F.col("hits"), F.col("http_status")
-    status = (
-        F.when(code.isNull() | (code >= 400), F.lit(js.HTTP_ERROR))
-        .when(F.col("_parsed").isNull(), F.lit(js.INVALID_JSON))
-        .when(hv.isNull(), F.lit(js.MISSING_KEYS))
-        .when(js.is_json_null(hv), F.lit(js.NO_RESULTS))
-        .when(~js.is_json_array(hv), F.lit(js.MISSING_KEYS))
-        .when(F.size(arr) == 0, F.lit(js.NO_RESULTS))
-        .when(F.exists(F.slice(arr, 1, top), lambda h: ~js.is_well_formed_hit(h)), F.lit(js.MALFORMED_HIT))
-        .otherwise(F.lit(js.OK))
-    )
-    n_hits = F.when(
-        status.isin(js.NO_RESULTS, js.MALFORMED_HIT, js.OK),
-        F.when(js.is_json_null(hv), F.lit(0)).otherwise(F.size(arr)),
+    c = js.let(
+        js.parse_body(F.col("body")),
+        lambda parsed: _classification(parsed, F.col("http_status"), top),
     )
-    return (
-        staged.withColumn("status", status)
-        .withColumn("n_hits", n_hits.cast("int"))
-        .withColumn("hits", F.when(js.is_json_array(hv), arr))
-        .drop("_parsed", "_hv")
+    return df.withColumn("_c", c).select(
+        *[x for x in df.columns], F.col("_c.status").alias("status"),
+        F.col("_c.n_hits").alias("n_hits"), F.col("_c.hits").alias("hits"),
     )
 
 
