@@ -35,11 +35,13 @@ def is_valid_request(database: str = DATABASE, source: str = SOURCE) -> Column:
 
     Only NULL is tested: an empty hit list or an empty language passes.
     """
+    # ``hits.page_id`` is NULL exactly when ``hits`` is; testing that one
+    # leaf lets the reader skip the titles and scores of every hit list.
     return (
         (F.col("database") == F.lit(database))
         & (F.col("source") == F.lit(source))
         & F.col("params").isNotNull()
-        & F.col("hits").isNotNull()
+        & F.col("hits.page_id").isNotNull()
         & _param("uselang").isNotNull()
     )
 
