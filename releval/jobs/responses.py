@@ -111,7 +111,8 @@ def search_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates = cand.search_candidates(
         scan_search_requests(spark, data_dir),
         read_blocklist(spark, data_dir),
-        answer=lambda q: cand.replay_sampled(q, responses),
+        n=cand.sp.N_SAMPLES,
+        answer=lambda q: cand.replay_sampled(q, responses, max_rows=cand.sp.N_SAMPLES),
     )
     path = new_output_dir(spark, "candidates")
     write_candidates_csv(candidates, path)

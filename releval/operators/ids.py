@@ -47,9 +47,15 @@ def assign_row_ids(
     cols = list(order or [])
     staged = df
     if cols:
+        # Rows equal in every order column would all fall into one range; a
+        # unique tie-breaker lets the range partitioner split such a group
+        # (tied rows may take their ids in either order).
+        keyed = df.withColumn("_releval_tie", F.monotonically_increasing_id())
+        keys = cols + ["_releval_tie"]
         staged = (
-            df.repartitionByRange(num_partitions or _default_partitions(df), *cols)
-            .sortWithinPartitions(*cols)
+            keyed.repartitionByRange(num_partitions or _default_partitions(df), *keys)
+            .sortWithinPartitions(*keys)
+            .drop("_releval_tie")
         )
     staged = staged.withColumn("_releval_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
 

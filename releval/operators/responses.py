@@ -155,6 +155,30 @@ def latest_responses(df: DataFrame, cols: list[str]) -> DataFrame:
     return picked.select("term", "language", *[F.col(f"_latest.{c}").alias(c) for c in cols])
 
 
+def assign_search_ids(usable: DataFrame, order: str = "draw_rank") -> DataFrame:
+    """Number usable searches 1, 2, ... in draw order; failed calls use no
+    id.  The input is a sample of at most n rows."""
+    from releval.operators.ids import number_bounded
+
+    return number_bounded(usable, [order], start=1, col="search_id")
+
+
+def concat_candidates(*batches: DataFrame) -> DataFrame:
+    """UNION ALL of candidate batches under the candidate schema; no batch
+    gives an empty frame with that schema."""
+    from releval.sources import schemas
+
+    if not batches:
+        from pyspark.sql import SparkSession
+
+        spark = SparkSession.getActiveSession()
+        return spark.createDataFrame([], schemas.CANDIDATES)
+    out = batches[0].select(*schemas.CANDIDATE_COLUMNS)
+    for b in batches[1:]:
+        out = out.unionByName(b.select(*schemas.CANDIDATE_COLUMNS))
+    return out
+
+
 def sort_hits_by_score(df: DataFrame) -> DataFrame:
     """Sampled hits by search, then descending score, ties by result."""
     return df.orderBy("search_id", F.col("score").desc(), F.col("result").asc())

@@ -26,7 +26,6 @@ from releval.operators import requests as rq
 from releval.operators import responses as rs
 from releval.operators import sampling as sp
 from releval.operators import terms as tm
-from releval.operators.ids import number_bounded
 from releval.session import ensure_checkpoint_dir
 from releval.sources import schemas
 from pyspark import cloudpickle
@@ -115,9 +114,16 @@ def replay_search_responses(queries: DataFrame, responses: DataFrame) -> DataFra
     return queries.join(latest, ["term", "language"], "left").checkpoint(eager=True)
 
 
-def replay_sampled(queries: DataFrame, responses: DataFrame) -> DataFrame:
-    """``replay_search_responses`` for a sample bounded by n rows: the
-    sample is broadcast both to select its answers and to attach them."""
+MAX_BROADCAST_QUERIES = 1_000_000
+
+
+def replay_sampled(queries: DataFrame, responses: DataFrame, max_rows: int = sp.N_SAMPLES) -> DataFrame:
+    """``replay_search_responses`` for a sample of at most ``max_rows`` rows
+    (the sample size n): the sample is broadcast both to select its answers
+    and to attach them.  Above ``MAX_BROADCAST_QUERIES`` rows the plain
+    shuffle join is used."""
+    if max_rows > MAX_BROADCAST_QUERIES:
+        return replay_search_responses(queries, responses)
     wanted = F.broadcast(queries.select("term", "language").distinct())
     latest = rs.latest_responses(
         responses.join(wanted, ["term", "language"], "left_semi"),
@@ -133,7 +139,7 @@ def candidates_from_answers(
     """Usable answers numbered 1.. in draw order (failed calls use no id),
     then min(k, hits) hits sampled from the first ``top`` of each."""
     usable = rs.drop_failed_responses(rs.classify_responses(answered, top=top))
-    numbered = number_bounded(usable, ["draw_rank"], start=1, col="search_id")
+    numbered = rs.assign_search_ids(usable, "draw_rank")
     return rs.sample_hits(numbered, k=k, top=top, seed=seed).select(*schemas.CANDIDATE_COLUMNS)
 
 

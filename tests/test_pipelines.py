@@ -117,3 +117,14 @@ def test_judgments_all_snapshots_resume(spark):
     _, expected = sql_rows(d, reference_sql("judgments_all_snapshots_without_ids"))
     assert first.count() == len(expected)
     assert F is not None
+
+
+def test_union_and_concat_keep_duplicates_and_schema(spark):
+    from releval.operators.entities import union_ratings
+
+    a = spark.createDataFrame([("t", "en", "r", 1)], "searchTerm string, language string, result string, rating int")
+    b = spark.createDataFrame([("t", "en", "r", -1), ("t", "en", "r", -1)], a.schema)
+    assert union_ratings(b, a).count() == 3
+    batch = spark.createDataFrame([(1, "t", "en", "r", 1.0)], schemas.CANDIDATES)
+    assert rs.concat_candidates(batch, batch).count() == 2
+    assert rs.concat_candidates().schema.simpleString() == schemas.CANDIDATES.simpleString()
