@@ -117,3 +117,25 @@ def search_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_output_dir(spark, "candidates")
     write_candidates_csv(candidates, path)
     return read_candidates_csv(spark, path)
+
+
+def response_outcome_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(term, language) pairs the service was called for more than once:
+    how many distinct calls and outcomes, the first and the latest outcome,
+    and whether they differ.  Shows how stable recorded answers are before
+    one is replayed in their place."""
+    calls = _classified(spark, data_dir).select(
+        "term", "language", "response_id", "fetched_at", "status"
+    ).distinct()
+    order = F.struct("fetched_at", "response_id")
+    return (
+        calls.groupBy("term", "language")
+        .agg(
+            F.count(F.lit(1)).alias("n_calls"),
+            F.countDistinct("status").alias("n_outcomes"),
+            F.min_by("status", order).alias("first_status"),
+            F.max_by("status", order).alias("latest_status"),
+        )
+        .where(F.col("n_calls") >= 2)
+        .withColumn("changed", F.col("first_status") != F.col("latest_status"))
+    )

@@ -4,7 +4,6 @@ import tempfile
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from releval.jobs import reference_sql
 from releval.jobs import responses as response_jobs
@@ -116,7 +115,6 @@ def test_judgments_all_snapshots_resume(spark):
     assert first.count() == first.select("id").distinct().count()
     _, expected = sql_rows(d, reference_sql("judgments_all_snapshots_without_ids"))
     assert first.count() == len(expected)
-    assert F is not None
 
 
 def test_union_and_concat_keep_duplicates_and_schema(spark):

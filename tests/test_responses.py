@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from releval.jobs import reference_sql
 from releval.jobs import responses as jobs
@@ -10,7 +9,7 @@ from tests.oracle import assert_same
 EXACT = [
     "response_status", "parsed_response_hits", "top_hits", "hit_sample",
     "candidates_from_responses", "response_status_summary", "response_hit_counts",
-    "replay_search_responses",
+    "replay_search_responses", "response_outcome_changes",
 ]
 
 
@@ -78,4 +77,3 @@ def test_search_params_map(spark):
     params = rs.build_search_params(df).select("params").first()[0]
     assert params == {"search": "cat", "uselang": "de", "limit": "50",
                       "mediasearch_synonyms": "1", "cirrusDumpResult": "1", "ns6": "1"}
-    assert F is not None
