@@ -170,7 +170,6 @@ def claim_link_pairs(
             _ranked_claim_structs(prop, ranks).alias("cs"),
             _link_structs(excluded_sites).alias("ls"),
         )
-        .where(F.size("cs") > 0)
         .select("id", "snapshot", "ls", F.explode("cs").alias("c"))
         .select("id", "snapshot", "c", F.explode("ls").alias("l"))
         .select(
