@@ -53,3 +53,14 @@ def test_frequency_quantiles_within_rank_bounds(spark, scale):
         assert min(abs(r - p * n) for r in ranks) <= 0.01 * n + 1e-9, (p, q)
         exact = freqs[max(0, math.ceil(p * n) - 1)]
         assert exact in freqs
+
+
+def test_day_results_ignore_session_time_zone(spark):
+    d = data_dir("odd")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same(jobs.daily_term_frequencies(spark, d), d, reference_sql("daily_term_frequencies"))
+        assert_same(jobs.late_request_report(spark, d), d, reference_sql("late_request_report"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
