@@ -3,7 +3,7 @@ import pytest
 from releval.jobs import entities as jobs
 from releval.jobs import reference_sql
 from tests.conftest import data_dir
-from tests.oracle import assert_same
+from tests.sql_compare import assert_same
 
 EXACT = [
     "claim_rows", "sitelink_rows", "ranked_image_claims", "non_media_sitelinks",

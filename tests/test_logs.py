@@ -5,7 +5,7 @@ import pytest
 from releval.jobs import logs as jobs
 from releval.jobs import reference_sql
 from tests.conftest import data_dir
-from tests.oracle import assert_same, sql_rows
+from tests.sql_compare import assert_same, sql_rows
 
 EXACT = [
     "valid_requests", "search_page_requests", "index_php_referrals", "query_fields",

@@ -16,7 +16,7 @@ from releval.sources import schemas
 from releval.sources.jdbc import DERBY_PROPERTIES, embedded_derby_url, read_jdbc_table, replace_jdbc_table
 from releval.sources.tables import read_blocklist, scan_entity_snapshot, scan_search_requests, scan_search_responses
 from tests.conftest import data_dir
-from tests.oracle import assert_same, sql_rows
+from tests.sql_compare import assert_same, sql_rows
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])

@@ -4,7 +4,7 @@ from releval.jobs import reference_sql
 from releval.jobs import responses as jobs
 from releval.operators import responses as rs
 from tests.conftest import data_dir
-from tests.oracle import assert_same
+from tests.sql_compare import assert_same
 
 EXACT = [
     "response_status", "parsed_response_hits", "top_hits", "hit_sample",

@@ -8,7 +8,7 @@ from releval.jobs import sampling as jobs
 from releval.operators import blocklist as bl
 from releval.operators import sampling as sp
 from tests.conftest import data_dir
-from tests.oracle import assert_same
+from tests.sql_compare import assert_same
 
 EXACT = [
     "weighted_term_sample", "blocked_terms_removed", "blocklist_hits", "sampled_search_queries",

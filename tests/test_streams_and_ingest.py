@@ -12,7 +12,7 @@ from releval.sources import schemas
 from releval.sources.tables import scan_search_requests
 from releval.streaming import requests as srq
 from tests.conftest import data_dir
-from tests.oracle import assert_same, sql_rows
+from tests.sql_compare import assert_same, sql_rows
 
 STREAMS = ["streaming_hourly_search_volume", "streaming_term_frequencies", "streaming_dedup_requests"]
 
