@@ -28,20 +28,20 @@ def response_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_response_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per hit of every answer that holds a hit array, any status."""
-    c = _classified(spark, data_dir).where(F.col("hits").isNotNull())
+    c = _classified(spark, data_dir)
     return rs.explode_hits(c.select("response_id", "hits")).distinct()
 
 
 def top_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ``TOP`` hits of each usable answer."""
-    ok = rs.drop_failed_responses(_classified(spark, data_dir)).select("response_id", "hits")
+    ok = rs.usable_hits(_classified(spark, data_dir)).select("response_id", "hits")
     return rs.explode_hits(rs.limit_top_hits(ok, TOP)).distinct()
 
 
 def hit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to K of the first TOP hits of each usable answer, drawn uniformly
     and reproducibly."""
-    ok = rs.drop_failed_responses(_classified(spark, data_dir)).select(
+    ok = rs.usable_hits(_classified(spark, data_dir)).select(
         "response_id", "term", "language", "hits"
     )
     return rs.sample_hits(ok, k=K, top=TOP, seed=SEED).distinct()

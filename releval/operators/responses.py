@@ -94,6 +94,16 @@ def drop_failed_responses(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status") == F.lit(js.OK))
 
 
+def usable_hits(classified: DataFrame, hits: str = "hits") -> DataFrame:
+    """Blank the hit array of every answer that is not usable.
+
+    Exploding the result gives the usable answers' hits without a row
+    filter on the classification; Catalyst would push such a filter below
+    the projection and classify each answer a second time.
+    """
+    return classified.withColumn(hits, F.when(F.col("status") == F.lit(js.OK), F.col(hits)))
+
+
 def hit_rows(hits: Column) -> Column:
     """array<variant> of hits -> array<struct<pos, result, score>>."""
     return F.transform(
