@@ -65,7 +65,7 @@ def image_page_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_rank_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statements per snapshot, property and rank, with the number of
     distinct entities stating them."""
-    claims = ent.explode_claims(scan_entity_snapshot(spark, data_dir)).where(F.col("pos").isNotNull())
+    claims = ent.explode_claims(scan_entity_snapshot(spark, data_dir), keep_empty=False)
     return claims.groupBy("snapshot", "property", "rank").agg(
         F.count(F.lit(1)).alias("n_claims"),
         F.countDistinct("id").alias("n_entities"),

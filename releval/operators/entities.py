@@ -82,11 +82,12 @@ def _link_structs(excluded_sites: Sequence[str] | None) -> Column:
     return F.filter(structs, lambda l: l["site"].isNotNull() & ~l["site"].isin(*excluded_sites))
 
 
-def explode_claims(df: DataFrame) -> DataFrame:
-    """One row per statement; an entity row with no statements keeps one row
-    whose statement columns are all NULL."""
+def explode_claims(df: DataFrame, keep_empty: bool = True) -> DataFrame:
+    """One row per statement; with ``keep_empty`` an entity row with no
+    statements keeps one row whose statement columns are all NULL."""
+    explode = F.explode_outer if keep_empty else F.explode
     return (
-        df.select("id", "snapshot", F.explode_outer(_claim_structs()).alias("c"))
+        df.select("id", "snapshot", explode(_claim_structs()).alias("c"))
         .select(
             "id", "snapshot",
             F.col("c.pos").alias("pos"),

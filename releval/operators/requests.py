@@ -95,8 +95,11 @@ def normalize_terms(df: DataFrame, col: str = "term") -> DataFrame:
 def search_queries(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Valid requests as (term, ip, lang, raw, *keep) with the term
     normalized and NULL terms dropped."""
+    # Normalizing never turns text into NULL, so the NULL test runs on the
+    # raw parameter, before any string work.
     return (
         valid_search_requests(requests)
+        .where(_param("search").isNotNull())
         .select(
             normalize_term(_param("search")).alias("term"),
             F.col("http.client_ip").alias("ip"),
@@ -104,5 +107,4 @@ def search_queries(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
             _param("search").alias("raw"),
             *keep,
         )
-        .where(F.col("term").isNotNull())
     )
