@@ -20,5 +20,6 @@ def reference_sql(name: str) -> str | None:
 
 
 def all_reference_sql() -> dict[str, str]:
+    """Every SQL statement kept beside the jobs, by file name."""
     d = resources.files("releval.jobs").joinpath("sql")
     return {p.name[:-4]: p.read_text() for p in d.iterdir() if p.name.endswith(".sql")}

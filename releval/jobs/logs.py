@@ -60,14 +60,23 @@ def request_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per normalized term, the valid requests that carry a client IP
+    (requests, not distinct IPs): the sampling weight.
+    """
     return tm.term_frequencies(_queries(spark, data_dir))
 
 
 def term_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per normalized term, its distinct interface languages, sorted by code
+    point.
+    """
     return tm.term_languages(_queries(spark, data_dir))
 
 
 def term_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per normalized term, its IP-carrying request count and sorted distinct
+    languages, in one aggregation; no IP leaves it.
+    """
     return tm.term_stats(_queries(spark, data_dir))
 
 
@@ -79,30 +88,49 @@ def ranked_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_terms_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most searched normalized terms of each interface language."""
     return tm.top_terms_per_language(_queries(spark, data_dir), top=10)
 
 
 def term_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many distinct raw spellings merge into each normalized term, and its
+    row count.
+    """
     return tm.term_variants(_queries(spark, data_dir))
 
 
 def term_stats_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and IP-carrying requests per (normalized term, interface
+    language).
+    """
     return tm.term_stats_by_language(_queries(spark, data_dir))
 
 
 def distinct_clients_per_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct client IPs per normalized term, next to its IP-carrying
+    request count.
+    """
     return tm.distinct_clients(_queries(spark, data_dir))
 
 
 def approx_distinct_clients_per_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct client IPs per normalized term (about
+    2% relative error), cheap at full log scale.
+    """
     return tm.approx_distinct_clients(_queries(spark, data_dir))
 
 
 def approx_term_frequency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 0.5, 0.9, 0.99 and 0.999 quantiles of term frequency, to
+    choose the split between popular and rare terms.
+    """
     return tm.frequency_quantiles(tm.term_frequencies(_queries(spark, data_dir)))
 
 
 def daily_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC event day and normalized term, requests and distinct clients, to
+    follow trending searches.
+    """
     q = _queries(spark, data_dir, keep=[tm.utc_day("dt").alias("day")])
     return tm.daily_term_frequencies(q)
 

@@ -139,10 +139,14 @@ def filter_ranked_claims(
 
 
 def site_language(df: DataFrame, site: str = "site", out: str = "language") -> DataFrame:
+    """Add the language prefix of a site id column."""
     return df.withColumn(out, _site_language(site))
 
 
 def rating_for_rank(rank: Column, ratings: Mapping[str, int] = RANK_RATINGS) -> Column:
+    """The relevance label of a statement rank; NULL for ranks not in
+    ``ratings``.
+    """
     expr = None
     for name, value in ratings.items():
         expr = (F.when(rank == F.lit(name), F.lit(value)) if expr is None

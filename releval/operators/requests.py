@@ -27,6 +27,9 @@ def _param(key: str) -> Column:
 
 
 def referer() -> Column:
+    """The referer request header (NULL when the headers or the key are
+    missing).
+    """
     return F.col("http.request_headers")["referer"]
 
 
@@ -57,18 +60,26 @@ def is_search_page(titles: Sequence[str] = SEARCH_PAGES) -> Column:
 
 
 def has_referer(needle: str = REFERER_NEEDLE) -> Column:
+    """The referer header contains ``needle`` (case-sensitive); a missing
+    header fails.
+    """
     return F.coalesce(referer().contains(needle), F.lit(False))
 
 
 def filter_valid_requests(df: DataFrame, database: str = DATABASE, source: str = SOURCE) -> DataFrame:
+    """Rows of one wiki's web traffic with parameters, a hit list and a
+    language.
+    """
     return df.where(is_valid_request(database, source))
 
 
 def filter_search_pages(df: DataFrame, titles: Sequence[str] = SEARCH_PAGES) -> DataFrame:
+    """Rows whose title parameter names one of the search special pages."""
     return df.where(is_search_page(titles))
 
 
 def filter_referrer(df: DataFrame, needle: str = REFERER_NEEDLE) -> DataFrame:
+    """Rows whose referer header contains ``needle``."""
     return df.where(has_referer(needle))
 
 

@@ -42,6 +42,7 @@ def sort_terms_by_frequency(stats: DataFrame) -> DataFrame:
 
 
 def term_stats_by_language(queries: DataFrame) -> DataFrame:
+    """Requests and IP-carrying requests per (term, lang)."""
     return queries.groupBy("term", "lang").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.count("ip").alias("n_with_ip"),
@@ -73,6 +74,7 @@ def term_variants(queries: DataFrame) -> DataFrame:
 
 
 def distinct_clients(queries: DataFrame) -> DataFrame:
+    """Exact distinct client IPs per term and its IP-carrying request count."""
     return queries.groupBy("term").agg(
         F.countDistinct("ip").alias("n_clients"),
         F.count("ip").alias("n_requests"),
@@ -105,6 +107,7 @@ def utc_day(ts: str = "dt"):
 
 
 def daily_term_frequencies(queries: DataFrame) -> DataFrame:
+    """Requests and distinct clients per (day, term); expects a ``day`` column."""
     return queries.groupBy("day", "term").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.countDistinct("ip").alias("n_clients"),

@@ -27,15 +27,22 @@ PARTITION_COLUMN = "day"
 
 
 def drop_redelivered(log: DataFrame) -> DataFrame:
+    """Keep each request_id's earliest-ingested copy."""
     w = Window.partitionBy("request_id").orderBy(F.col("ingested").asc())
     return log.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 
 def ingest_request_log(log: DataFrame, out: str) -> None:
+    """Deduplicate the log and write it to ``out`` partitioned by event day,
+    replacing only the days written.
+    """
     clean = drop_redelivered(log).withColumn(PARTITION_COLUMN, utc_day("dt"))
     write_partitions(clean, out, [PARTITION_COLUMN])
 
 
 def read_clean_log(spark: SparkSession, out: str) -> DataFrame:
+    """The clean log written by ``ingest_request_log``, with its ``day``
+    partition column.
+    """
     schema = T.StructType(schemas.SEARCH_REQUESTS.fields + [T.StructField(PARTITION_COLUMN, T.DateType())])
     return spark.read.schema(schema).parquet(out)

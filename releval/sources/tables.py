@@ -14,6 +14,7 @@ from releval.sources import schemas
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -33,6 +34,7 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with its declared schema (inferred for tables without one)."""
     schema = {
         "search_requests": schemas.SEARCH_REQUESTS,
         "search_responses": schemas.SEARCH_RESPONSES,
@@ -50,6 +52,9 @@ def scan_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_search_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded answers of the search service, spread over all cores when the
+    input is a single small file.
+    """
     return spread_small_input(read_table(spark, data_dir, "search_responses"))
 
 
@@ -70,8 +75,10 @@ def scan_entity_snapshot(
 
 
 def read_labeling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labeling table as stored."""
     return read_table(spark, data_dir, "labeling_rows")
 
 
 def read_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocklist table."""
     return read_table(spark, data_dir, "blocklist")
