@@ -8,7 +8,9 @@
   partitions), sorted within each partition and materialized with
   ``checkpoint`` so partition contents are fixed.  Each row's id is then its
   partition's offset (a prefix sum over the per-partition counts, one row per
-  partition) plus its index inside the partition.
+  partition) plus its index inside the partition.  The input is checkpointed
+  before it is range-partitioned, so recomputing a lost task sends every row
+  to the same range.
 """
 
 from __future__ import annotations
@@ -38,26 +40,34 @@ def assign_row_ids(
     """Number rows ``start`` .. ``start + N - 1`` without gaps.
 
     With ``order``, ids follow that total order (rows equal in every order
-    column take their ids in either order).  The result does not depend on
+    column take their ids in either order) and the result does not depend on
     how the input is partitioned.  ``start`` may be a literal or a one-row
     scalar expression such as a subquery result.
+
+    The input is checkpointed first, which fixes its partitions and row
+    order; a row's position in it is then a reproducible tie-breaker.  Range
+    keys therefore never change when a lost task is recomputed, and rows
+    equal in every order column (a large group of copies, say) still spread
+    over many ranges instead of filling one.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     cols = list(order or [])
-    staged = df
+    columns = df.columns
     if cols:
-        # Rows equal in every order column would all fall into one range; a
-        # unique tie-breaker lets the range partitioner split such a group
-        # (tied rows may take their ids in either order).
-        keyed = df.withColumn("_releval_tie", F.monotonically_increasing_id())
-        keys = cols + ["_releval_tie"]
+        fixed = df.checkpoint(eager=True).withColumn("_releval_tie", F.monotonically_increasing_id())
+        keys = cols + [F.col("_releval_tie")]
         staged = (
-            keyed.repartitionByRange(num_partitions or _default_partitions(df), *keys)
+            fixed.repartitionByRange(num_partitions or _default_partitions(df), *keys)
             .sortWithinPartitions(*keys)
-            .drop("_releval_tie")
         )
-    staged = staged.withColumn("_releval_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    else:
+        staged = df
+    staged = (
+        staged.select(*columns)
+        .withColumn("_releval_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
 
     pid = F.shiftright(F.col("_releval_mid"), _LOCAL_BITS)
     local = F.col("_releval_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
