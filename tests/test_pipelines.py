@@ -126,3 +126,31 @@ def test_union_and_concat_keep_duplicates_and_schema(spark):
     batch = spark.createDataFrame([(1, "t", "en", "r", 1.0)], schemas.CANDIDATES)
     assert rs.concat_candidates(batch, batch).count() == 2
     assert rs.concat_candidates().schema.simpleString() == schemas.CANDIDATES.simpleString()
+
+
+def test_row_ids_spread_a_large_group_of_copies(spark):
+    from pyspark.sql import functions as F
+
+    # a third of the rows are copies of one row
+    df = spark.range(30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("k"),
+        F.when(F.col("id") % 3 == 0, F.lit(-0.0)).otherwise(F.lit(float("nan"))).alias("x"),
+    )
+    out = ids.assign_row_ids(df, order=["k"], num_partitions=8)
+    sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 2 * 30000 / 8
+    rows = out.collect()
+    assert sorted(r.id for r in rows) == list(range(30000))
+    assert sum(1 for r in rows if str(r.x) == "-0.0") == 10000
+
+
+def test_judgments_sink_refuses_existing_path(spark):
+    from pyspark.errors import AnalysisException
+
+    d = data_dir("sf0.001")
+    path = os.path.join(tempfile.mkdtemp(prefix="sink-"), "judgments")
+    entities = scan_entity_snapshot(spark, d, "2021-12-13", "item")
+    written = pj.write_ranked_image_judgments(entities, path)
+    assert written.count() > 0
+    with pytest.raises(AnalysisException):
+        pj.write_ranked_image_judgments(entities, path)
