@@ -9,11 +9,13 @@ shuffle at all.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from releval.functions import json as js
 from releval.functions.hashing import hash_uniform
+from releval.operators.ids import number_bounded
+from releval.sources import schemas
 
 TOP = 50
 K = 12
@@ -168,21 +170,14 @@ def latest_responses(df: DataFrame, cols: list[str]) -> DataFrame:
 def assign_search_ids(usable: DataFrame, order: str = "draw_rank") -> DataFrame:
     """Number usable searches 1, 2, ... in draw order; failed calls use no
     id.  The input is a sample of at most n rows."""
-    from releval.operators.ids import number_bounded
-
     return number_bounded(usable, [order], start=1, col="search_id")
 
 
 def concat_candidates(*batches: DataFrame) -> DataFrame:
     """UNION ALL of candidate batches under the candidate schema; no batch
     gives an empty frame with that schema."""
-    from releval.sources import schemas
-
     if not batches:
-        from pyspark.sql import SparkSession
-
-        spark = SparkSession.getActiveSession()
-        return spark.createDataFrame([], schemas.CANDIDATES)
+        return SparkSession.getActiveSession().createDataFrame([], schemas.CANDIDATES)
     out = batches[0].select(*schemas.CANDIDATE_COLUMNS)
     for b in batches[1:]:
         out = out.unionByName(b.select(*schemas.CANDIDATE_COLUMNS))
