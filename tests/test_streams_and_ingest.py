@@ -57,13 +57,18 @@ def test_streams_restart_without_losing_or_repeating(spark):
     os.makedirs(inbox)
     dedup_out, dedup_ck = os.path.join(root, "dedup"), os.path.join(root, "dedup_ck")
     terms_out, terms_ck = os.path.join(root, "terms"), os.path.join(root, "terms_ck")
+    hours_out, hours_ck = os.path.join(root, "hours"), os.path.join(root, "hours_ck")
     for i, part in enumerate(parts):
         _deliver(part, inbox, f"p{i}")
         first = jobs.run_first_copies(spark, inbox, dedup_out, dedup_ck)
         agg = srq.term_counts(srq.on_time_requests(srq.read_request_stream(spark, inbox)))
         terms = jobs.run_upsert(spark, agg, terms_out, terms_ck, ["term"], "term string, freq bigint")
+        hourly = srq.hourly_volume(srq.on_time_requests(srq.read_request_stream(spark, inbox)))
+        hours = jobs.run_upsert(spark, hourly, hours_out, hours_ck, ["window_start"],
+                                "window_start timestamp, n_requests bigint, n_web bigint")
     assert_same(first, d, reference_sql("streaming_dedup_requests"))
     assert_same(terms, d, reference_sql("streaming_term_frequencies"))
+    assert_same(hours, d, reference_sql("streaming_hourly_search_volume"))
 
 
 def test_ingest_rerun_keeps_each_request_once(spark):
