@@ -83,3 +83,15 @@ def test_ingest_rerun_keeps_each_request_once(spark):
     assert clean.count() == clean.select("request_id").distinct().count()
     _, expected = sql_rows(d, reference_sql("request_log_ingest"))
     assert clean.count() == len(expected)
+
+
+def test_fast_first_copies_emit_each_request_once(spark):
+    d = data_dir("odd")
+    root = tempfile.mkdtemp(prefix="fast-dedup-")
+    stream = srq.first_copies(srq.read_request_stream(spark, os.path.join(d, "search_requests.parquet")), exact=False)
+    q = (stream.writeStream.format("parquet").option("path", os.path.join(root, "out"))
+         .option("checkpointLocation", os.path.join(root, "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    out = spark.read.parquet(os.path.join(root, "out"))
+    _, expected = sql_rows(d, reference_sql("streaming_dedup_requests"))
+    assert out.count() == out.select("request_id").distinct().count() == len(expected)
