@@ -88,9 +88,16 @@ def fetch_search_responses(
     )
     cols = queries.columns
 
+    def ask(params: dict) -> tuple:
+        try:
+            return transport(params)
+        except Exception:
+            # No answer: classified as an HTTP error, like a connection error.
+            return None, None
+
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            answers = [transport(dict(p)) for p in pdf["params"]]
+            answers = [ask(dict(p)) for p in pdf["params"]]
             out = pdf[cols].copy()
             out["http_status"] = pd.array([a[0] for a in answers], dtype="Int32")
             out["body"] = [a[1] for a in answers]

@@ -154,3 +154,12 @@ def test_judgments_sink_refuses_existing_path(spark):
     assert written.count() > 0
     with pytest.raises(AnalysisException):
         pj.write_ranked_image_judgments(entities, path)
+
+
+def test_a_transport_that_raises_gives_no_status(spark):
+    def broken(params):
+        raise ConnectionError("made up for the test")
+
+    q = spark.createDataFrame([("apple", 1, "en", 1)], "term string, freq bigint, language string, draw_rank int")
+    answered = cand.fetch_search_responses(q, broken).collect()
+    assert [(r.http_status, r.body) for r in answered] == [(None, None)]
