@@ -10,7 +10,8 @@ Deduplication is a row-number filter per request_id: Spark first applies it
 within each map task (a partial group limit), so only distinct ids reach the
 shuffle.  The write replaces only the day partitions present in the input
 and swaps them in at job commit, so a rerun after a stop at any point leaves
-each request_id exactly once.
+each request_id exactly once.  Rows are rebalanced by day before the write so
+each day gets a few large files rather than one file per task.
 """
 
 from __future__ import annotations
@@ -37,7 +38,10 @@ def ingest_request_log(log: DataFrame, out: str) -> None:
     replacing only the days written.
     """
     clean = drop_redelivered(log).withColumn(PARTITION_COLUMN, utc_day("dt"))
-    write_partitions(clean, out, [PARTITION_COLUMN])
+    # After the shuffle by request_id every task holds every day; rebalancing
+    # on the day (split into right-sized pieces by adaptive execution) writes
+    # a few large files per day instead of one small file per task and day.
+    write_partitions(clean.hint("rebalance", PARTITION_COLUMN), out, [PARTITION_COLUMN])
 
 
 def read_clean_log(spark: SparkSession, out: str) -> DataFrame:
