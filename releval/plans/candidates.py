@@ -137,7 +137,8 @@ def replay_sampled(queries: DataFrame, responses: DataFrame, max_rows: int = sp.
         ["response_id", "http_status", "body"],
     )
     ensure_checkpoint_dir(queries.sparkSession)
-    return latest.join(F.broadcast(queries), ["term", "language"], "right").checkpoint(eager=True)
+    # At most one answer per sampled pair, so this side is bounded by n too.
+    return queries.join(F.broadcast(latest), ["term", "language"], "left").checkpoint(eager=True)
 
 
 def candidates_from_answers(
@@ -163,5 +164,8 @@ def search_candidates(
     log.  ``answer`` adds http_status and body to the sampled queries: a
     live ``fetch_search_responses`` or a replay of recorded calls."""
     stats = tm.term_stats(rq.search_queries(requests))
-    queries = sample_search_queries(stats, bl.blocklist_words(blocklist), n=n, seed=seed)
+    ensure_checkpoint_dir(requests.sparkSession)
+    # The sample (at most n rows) is stored once, so the log is aggregated
+    # once however often the answer step reads the sample.
+    queries = sample_search_queries(stats, bl.blocklist_words(blocklist), n=n, seed=seed).checkpoint(eager=True)
     return candidates_from_answers(answer(queries), k=k, top=top, seed=seed)
