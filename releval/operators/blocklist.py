@@ -31,18 +31,19 @@ def blocklist_words(blocklist: DataFrame, col: str = "word") -> DataFrame:
 
 
 def term_word_matches(
-    terms: DataFrame, words: DataFrame, term: str = "term", max_broadcast_words: int = MAX_BROADCAST_WORDS
+    terms: DataFrame, words: DataFrame, term: str = "term", max_broadcast_words: int = MAX_BROADCAST_WORDS,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """(term, word) for every word contained in a term; ``terms`` must hold
-    distinct, non-NULL terms."""
-    t = terms.select(term).where(F.col(term).isNotNull())
+    """(term, word, *keep) for every word contained in a term; ``terms``
+    must hold distinct terms."""
+    t = terms.select(term, *keep).where(F.col(term).isNotNull())
     n_words = words.count()
     if n_words <= max_broadcast_words:
-        return t.join(F.broadcast(words), F.col(term).contains(F.col("word"))).select(term, "word")
+        return t.join(F.broadcast(words), F.col(term).contains(F.col("word"))).select(term, "word", *keep)
     # One row per distinct word length: bounded by the longest word.
     lengths = [r[0] for r in words.select(F.length("word")).distinct().collect()]
-    subs = t.select(term, F.explode(_substrings(F.col(term), lengths)).alias("word"))
-    return subs.join(words, "word").select(term, "word").distinct()
+    subs = t.select(term, *keep, F.explode(_substrings(F.col(term), lengths)).alias("word"))
+    return subs.join(words, "word").select(term, "word", *keep).distinct()
 
 
 def _substrings(text, lengths: list[int]):
@@ -72,9 +73,9 @@ def blocklist_hits(
 ) -> DataFrame:
     """Per word, how many distinct terms it blocks and their total freq;
     words that match nothing get zeros."""
-    matches = term_word_matches(stats.select("term"), words, "term", max_broadcast_words)
+    matches = term_word_matches(stats, words, "term", max_broadcast_words, keep=("freq",))
     per_word = (
-        matches.join(stats.select("term", "freq"), "term")
+        matches
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n_terms"), F.sum("freq").alias("n_requests"))
     )
