@@ -64,7 +64,11 @@ def candidates_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = _latest_classified(
         spark, data_dir, rs.sampled_hit_rows(F.col("hits"), F.col("term"), K, TOP, SEED)
     ).where(F.col("status") == "ok")
-    searches = assign_row_ids(latest, order=["fetched_at", "response_id"], start=1, col="search_id")
+    # One latest answer per pair and distinct response ids: the order is unique.
+    searches = assign_row_ids(
+        latest, order=["fetched_at", "response_id", "term", "language"], start=1, col="search_id",
+        unique_order=True,
+    )
     rows = searches.select(
         F.col("search_id").cast("int").alias("search_id"), "term", "language",
         F.explode("sampled").alias("h"),

@@ -36,6 +36,7 @@ def assign_row_ids(
     start: int | Column = 0,
     col: str = "id",
     num_partitions: int | None = None,
+    unique_order: bool = False,
 ) -> DataFrame:
     """Number rows ``start`` .. ``start + N - 1`` without gaps.
 
@@ -48,15 +49,20 @@ def assign_row_ids(
     order; a row's position in it is then a reproducible tie-breaker.  Range
     keys therefore never change when a lost task is recomputed, and rows
     equal in every order column (a large group of copies, say) still spread
-    over many ranges instead of filling one.
+    over many ranges instead of filling one.  ``unique_order`` declares that
+    no two rows are equal in all order columns; the order alone is then a
+    reproducible key and the first checkpoint is skipped.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     cols = list(order or [])
     columns = df.columns
     if cols:
-        fixed = df.checkpoint(eager=True).withColumn("_releval_tie", F.monotonically_increasing_id())
-        keys = cols + [F.col("_releval_tie")]
+        if unique_order:
+            fixed, keys = df, cols
+        else:
+            fixed = df.checkpoint(eager=True).withColumn("_releval_tie", F.monotonically_increasing_id())
+            keys = cols + [F.col("_releval_tie")]
         staged = (
             fixed.repartitionByRange(num_partitions or _default_partitions(df), *keys)
             .sortWithinPartitions(*keys)

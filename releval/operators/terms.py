@@ -37,7 +37,9 @@ def term_stats(queries: DataFrame) -> DataFrame:
 
 def sort_terms_by_frequency(stats: DataFrame) -> DataFrame:
     """Rank terms 1..N by freq descending, ties by term (code points)."""
-    ranked = assign_row_ids(stats, order=[F.col("freq").desc(), F.col("term").asc()], start=1, col="rank")
+    ranked = assign_row_ids(
+        stats, order=[F.col("freq").desc(), F.col("term").asc()], start=1, col="rank", unique_order=True
+    )
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
