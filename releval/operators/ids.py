@@ -60,13 +60,14 @@ def assign_row_ids(
     if cols:
         if unique_order:
             fixed, keys = df, cols
+            partitions = num_partitions or _default_partitions(df)
         else:
-            fixed = df.checkpoint(eager=True).withColumn("_releval_tie", F.monotonically_increasing_id())
+            stored = df.checkpoint(eager=True)
+            # The stored input's partition count already reflects its size.
+            partitions = num_partitions or max(1, stored.rdd.getNumPartitions())
+            fixed = stored.withColumn("_releval_tie", F.monotonically_increasing_id())
             keys = cols + [F.col("_releval_tie")]
-        staged = (
-            fixed.repartitionByRange(num_partitions or _default_partitions(df), *keys)
-            .sortWithinPartitions(*keys)
-        )
+        staged = fixed.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
     else:
         staged = df
     staged = (
