@@ -26,7 +26,7 @@ def test_matches_sql(spark, name, scale):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_approx_distinct_clients_within_bounds(spark, scale):
     d = data_dir(scale)
-    _, exact = sql_rows(d, reference_sql("approx_distinct_clients_per_term_exact"))
+    _, exact = sql_rows(d, reference_sql("exact_distinct_clients_per_term"))
     est = dict(jobs.approx_distinct_clients_per_term(spark, d).collect())
     assert set(est) == {t for t, _ in exact}
     errors = []
@@ -42,7 +42,7 @@ def test_approx_distinct_clients_within_bounds(spark, scale):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_frequency_quantiles_within_rank_bounds(spark, scale):
     d = data_dir(scale)
-    _, rows = sql_rows(d, reference_sql("approx_term_frequency_quantiles_freqs"))
+    _, rows = sql_rows(d, reference_sql("term_frequencies"))
     freqs = sorted(f for _, f in rows)
     n = len(freqs)
     got = dict(jobs.approx_term_frequency_quantiles(spark, d).collect())
