@@ -61,8 +61,9 @@ def candidates_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     (term, language), as the candidates CSV holds them.  Hits are sampled
     inside each answer before the latest answer is chosen, so bodies never
     travel through a shuffle."""
+    usable = F.when(F.col("status") == "ok", F.col("hits"))
     latest = _latest_classified(
-        spark, data_dir, rs.sampled_hit_rows(F.col("hits"), F.col("term"), K, TOP, SEED)
+        spark, data_dir, rs.sampled_hit_rows(usable, F.col("term"), K, TOP, SEED)
     ).where(F.col("status") == "ok")
     # One latest answer per pair and distinct response ids: the order is unique.
     searches = assign_row_ids(
