@@ -13,13 +13,13 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str | None:
+def result_sql(name: str) -> str | None:
     """The SQL statement that states what job ``name`` returns, if any."""
     f = resources.files("releval.jobs").joinpath("sql", f"{name}.sql")
     return f.read_text() if f.is_file() else None
 
 
-def all_reference_sql() -> dict[str, str]:
+def all_result_sql() -> dict[str, str]:
     """Every SQL statement kept beside the jobs, by file name."""
     d = resources.files("releval.jobs").joinpath("sql")
     return {p.name[:-4]: p.read_text() for p in d.iterdir() if p.name.endswith(".sql")}

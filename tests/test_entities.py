@@ -1,7 +1,7 @@
 import pytest
 
 from releval.jobs import entities as jobs
-from releval.jobs import reference_sql
+from releval.jobs import result_sql
 from tests.conftest import data_dir
 from tests.sql_compare import assert_same
 
@@ -18,7 +18,7 @@ OPEN_IDS = ["ranked_image_judgments", "unquoted_judgments", "deduplicated_judgme
 @pytest.mark.parametrize("name", EXACT)
 def test_matches_sql(spark, name, scale):
     d = data_dir(scale)
-    assert_same(getattr(jobs, name)(spark, d), d, reference_sql(name))
+    assert_same(getattr(jobs, name)(spark, d), d, result_sql(name))
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -27,7 +27,7 @@ def test_rows_match_sql_and_ids_unique(spark, name, scale):
     d = data_dir(scale)
     df = getattr(jobs, name)(spark, d).cache()
     assert df.count() == df.select("id").distinct().count()
-    assert_same(df, d, reference_sql(name + "_without_ids"), drop=("id",))
+    assert_same(df, d, result_sql(name + "_without_ids"), drop=("id",))
 
 
 def _claim(rank, value, prop="P18"):

@@ -3,7 +3,7 @@ import math
 import pytest
 
 from releval.jobs import logs as jobs
-from releval.jobs import reference_sql
+from releval.jobs import result_sql
 from tests.conftest import data_dir
 from tests.sql_compare import assert_same, sql_rows
 
@@ -20,13 +20,13 @@ EXACT = [
 @pytest.mark.parametrize("name", EXACT)
 def test_matches_sql(spark, name, scale):
     d = data_dir(scale)
-    assert_same(getattr(jobs, name)(spark, d), d, reference_sql(name))
+    assert_same(getattr(jobs, name)(spark, d), d, result_sql(name))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_approx_distinct_clients_within_bounds(spark, scale):
     d = data_dir(scale)
-    _, exact = sql_rows(d, reference_sql("exact_distinct_clients_per_term"))
+    _, exact = sql_rows(d, result_sql("exact_distinct_clients_per_term"))
     est = dict(jobs.approx_distinct_clients_per_term(spark, d).collect())
     assert set(est) == {t for t, _ in exact}
     errors = []
@@ -42,7 +42,7 @@ def test_approx_distinct_clients_within_bounds(spark, scale):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_frequency_quantiles_within_rank_bounds(spark, scale):
     d = data_dir(scale)
-    _, rows = sql_rows(d, reference_sql("term_frequencies"))
+    _, rows = sql_rows(d, result_sql("term_frequencies"))
     freqs = sorted(f for _, f in rows)
     n = len(freqs)
     got = dict(jobs.approx_term_frequency_quantiles(spark, d).collect())
@@ -60,7 +60,7 @@ def test_day_results_ignore_session_time_zone(spark):
     old = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     try:
-        assert_same(jobs.daily_term_frequencies(spark, d), d, reference_sql("daily_term_frequencies"))
-        assert_same(jobs.late_request_report(spark, d), d, reference_sql("late_request_report"))
+        assert_same(jobs.daily_term_frequencies(spark, d), d, result_sql("daily_term_frequencies"))
+        assert_same(jobs.late_request_report(spark, d), d, result_sql("late_request_report"))
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)

@@ -5,7 +5,7 @@ import uuid
 
 import pytest
 
-from releval.jobs import reference_sql
+from releval.jobs import result_sql
 from releval.jobs import responses as response_jobs
 from releval.operators import ids
 from releval.operators import responses as rs
@@ -22,7 +22,7 @@ from tests.sql_compare import assert_same, sql_rows
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_search_candidates_match_sql(spark, scale):
     d = data_dir(scale)
-    assert_same(response_jobs.search_candidates(spark, d), d, reference_sql("search_candidates"))
+    assert_same(response_jobs.search_candidates(spark, d), d, result_sql("search_candidates"))
 
 
 class StubTransport:
@@ -113,7 +113,7 @@ def test_judgments_all_snapshots_resume(spark):
     again = pj.judgments_all_snapshots(spark, entities, path)
     assert sorted(first.collect()) == sorted(again.collect())
     assert first.count() == first.select("id").distinct().count()
-    _, expected = sql_rows(d, reference_sql("judgments_all_snapshots_without_ids"))
+    _, expected = sql_rows(d, result_sql("judgments_all_snapshots_without_ids"))
     assert first.count() == len(expected)
 
 

@@ -1,6 +1,6 @@
 import pytest
 
-from releval.jobs import reference_sql
+from releval.jobs import result_sql
 from releval.jobs import responses as jobs
 from releval.operators import responses as rs
 from tests.conftest import data_dir
@@ -17,7 +17,7 @@ EXACT = [
 @pytest.mark.parametrize("name", EXACT)
 def test_matches_sql(spark, name, scale):
     d = data_dir(scale)
-    assert_same(getattr(jobs, name)(spark, d), d, reference_sql(name))
+    assert_same(getattr(jobs, name)(spark, d), d, result_sql(name))
 
 
 def _body(hits):

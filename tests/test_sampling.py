@@ -3,7 +3,7 @@ import collections
 import pytest
 from pyspark.sql import functions as F
 
-from releval.jobs import reference_sql
+from releval.jobs import result_sql
 from releval.jobs import sampling as jobs
 from releval.operators import blocklist as bl
 from releval.operators import sampling as sp
@@ -21,7 +21,7 @@ EXACT = [
 @pytest.mark.parametrize("name", EXACT)
 def test_matches_sql(spark, name, scale):
     d = data_dir(scale)
-    assert_same(getattr(jobs, name)(spark, d), d, reference_sql(name))
+    assert_same(getattr(jobs, name)(spark, d), d, result_sql(name))
 
 
 def test_weighted_sample_skips_zero_weights(spark):

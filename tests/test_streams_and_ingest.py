@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from releval.jobs import reference_sql
+from releval.jobs import result_sql
 from releval.jobs import streams as jobs
 from releval.jobs.ingest import request_log_ingest
 from releval.plans.ingest import ingest_request_log, read_clean_log
@@ -21,13 +21,13 @@ STREAMS = ["streaming_hourly_search_volume", "streaming_term_frequencies", "stre
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_final_result_matches_sql(spark, name, scale):
     d = data_dir(scale)
-    assert_same(getattr(jobs, name)(spark, d), d, reference_sql(name))
+    assert_same(getattr(jobs, name)(spark, d), d, result_sql(name))
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_ingest_matches_sql(spark, scale):
     d = data_dir(scale)
-    assert_same(request_log_ingest(spark, d), d, reference_sql("request_log_ingest"))
+    assert_same(request_log_ingest(spark, d), d, result_sql("request_log_ingest"))
 
 
 def _split_log(spark, d, root):
@@ -66,9 +66,9 @@ def test_streams_restart_without_losing_or_repeating(spark):
         hourly = srq.hourly_volume(srq.on_time_requests(srq.read_request_stream(spark, inbox)))
         hours = jobs.run_upsert(spark, hourly, hours_out, hours_ck, ["window_start"],
                                 "window_start timestamp, n_requests bigint, n_web bigint")
-    assert_same(first, d, reference_sql("streaming_dedup_requests"))
-    assert_same(terms, d, reference_sql("streaming_term_frequencies"))
-    assert_same(hours, d, reference_sql("streaming_hourly_search_volume"))
+    assert_same(first, d, result_sql("streaming_dedup_requests"))
+    assert_same(terms, d, result_sql("streaming_term_frequencies"))
+    assert_same(hours, d, result_sql("streaming_hourly_search_volume"))
 
 
 def test_ingest_rerun_keeps_each_request_once(spark):
@@ -81,7 +81,7 @@ def test_ingest_rerun_keeps_each_request_once(spark):
     ingest_request_log(log, out)
     clean = read_clean_log(spark, out)
     assert clean.count() == clean.select("request_id").distinct().count()
-    _, expected = sql_rows(d, reference_sql("request_log_ingest"))
+    _, expected = sql_rows(d, result_sql("request_log_ingest"))
     assert clean.count() == len(expected)
 
 
@@ -93,5 +93,5 @@ def test_fast_first_copies_emit_each_request_once(spark):
          .option("checkpointLocation", os.path.join(root, "ck")).trigger(availableNow=True).start())
     q.awaitTermination()
     out = spark.read.parquet(os.path.join(root, "out"))
-    _, expected = sql_rows(d, reference_sql("streaming_dedup_requests"))
+    _, expected = sql_rows(d, result_sql("streaming_dedup_requests"))
     assert out.count() == out.select("request_id").distinct().count() == len(expected)
