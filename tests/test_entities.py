@@ -63,6 +63,7 @@ def test_statements_cross_links_within_an_entity(spark):
 
 
 def test_results_keep_quotes_unless_decoded(spark):
+    # Statement values made up for the test; the last is deliberately not JSON.
     rows = [_entity("Q1", [_claim("preferred", '"A \\"b\\".jpg"'), _claim("deprecated", None),
                            _claim("preferred", "not json")], [("enwiki", "T", [])])]
     kept = sorted((r.result or "") for r in _judge(spark, rows))

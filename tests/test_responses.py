@@ -27,6 +27,7 @@ def _body(hits):
 
 def test_classification_order(spark):
     good = [{"_source": {"title": "File:a.jpg"}, "_score": 1.5}]
+    # Answers made up for the test, most of them deliberately malformed.
     rows = [
         (1, 404, _body(good)),
         (2, 200, ""),
