@@ -126,40 +126,42 @@ def unpacked(packed: bytes, windows: int) -> list[bytes]:
 
 
 def _pieces(batches: Iterator[pd.DataFrame], common: np.ndarray) -> Iterator[pd.DataFrame]:
-    """What travels of all documents.  Of equal pieces in a batch only those of the
-    smallest document do: the others keep none of their windows anyway."""
+    """What travels of all documents.  Equal pieces of a document are one row.  Of equal
+    pieces in a batch only those of the smallest document travel: the others keep
+    none of their windows anyway."""
     for batch in batches:
-        least: dict[tuple[int, int, bytes], tuple[int, list[tuple[int, int]]]] = {}
+        least: dict[tuple[int, int, bytes], tuple[int, dict[int, list[int]]]] = {}
         for doc, version, text, own in zip(batch["doc"], batch["version"], batch["text"], batch["own"], strict=True):
             for place, start, n, packed in travelling(words_of(text), np.asarray(own if own is not None else [], np.int64), common):
                 known = least.get((place, n, packed))
                 if known is None or doc < known[0]:
-                    least[place, n, packed] = doc, [(version, start)]
+                    least[place, n, packed] = doc, {version: [start]}
                 elif doc == known[0]:
-                    known[1].append((version, start))
-        rows = [(place, doc, version, start, n, packed) for (place, n, packed), (doc, at) in least.items() for version, start in at]
-        yield pd.DataFrame(rows, columns=["place", "doc", "version", "start", "n", "packed"]).astype({c: "int64" for c in ("place", "doc", "version", "start", "n")})
+                    known[1].setdefault(version, []).append(start)
+        rows = [(place, doc, version, starts, n, packed) for (place, n, packed), (doc, at) in least.items() for version, starts in at.items()]
+        yield pd.DataFrame(rows, columns=["place", "doc", "version", "starts", "n", "packed"]).astype({c: "int64" for c in ("place", "doc", "version", "n")})
 
 
 def _kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """From pieces sorted by place: the windows that each document keeps, in runs."""
     for pieces in whole_cells(batches, "place"):
-        columns = [pieces[c].tolist() for c in ("place", "doc", "version", "start", "n", "packed")]
+        columns = [pieces[c].tolist() for c in ("place", "doc", "version", "starts", "n", "packed")]
         kept: list[tuple[int, int, int]] = []
         for _, group in groupby(zip(*columns, strict=True), key=itemgetter(0)):
-            windows = sorted((text, doc, version, start + i) for _, doc, version, start, n, packed in group for i, text in enumerate(unpacked(packed, n)))
+            rows = list(group)
+            windows = sorted((text, row[1], k, i) for k, row in enumerate(rows) for i, text in enumerate(unpacked(row[5], row[4])))
             last, owner = None, None
-            for text, doc, version, start in windows:
+            for text, doc, k, i in windows:
                 if text != last:
                     last, owner = text, doc
                 if doc == owner:
-                    kept.append((doc, version, start))
-        rows = np.array(sorted(set(kept)), np.int64).reshape(-1, 3)
-        new = np.ones(len(rows), bool)
-        new[1:] = (rows[1:, :2] != rows[:-1, :2]).any(axis=1) | (rows[1:, 2] != rows[:-1, 2] + 1)
+                    kept += [(doc, rows[k][2], int(start) + i) for start in rows[k][3]]
+        at = np.array(sorted(set(kept)), np.int64).reshape(-1, 3)
+        new = np.ones(len(at), bool)
+        new[1:] = (at[1:, :2] != at[:-1, :2]).any(axis=1) | (at[1:, 2] != at[:-1, 2] + 1)
         first = np.flatnonzero(new)
-        sizes = np.diff(np.append(first, len(rows)))
-        yield pd.DataFrame({"doc": rows[first, 0], "version": rows[first, 1], "run": rows[first, 2] << 32 | sizes})
+        sizes = np.diff(np.append(first, len(at)))
+        yield pd.DataFrame({"doc": at[first, 0], "version": at[first, 1], "run": at[first, 2] << 32 | sizes})
 
 
 def _without_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -208,7 +210,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", key: str = "do
 
     own = counts.where("doc = other").groupBy("doc").agg(F.collect_list("minimiser").alias("own"))
     docs = docs.withColumn("version", F.xxhash64("text")).join(own, "doc", "left")
-    pieces = docs.mapInPandas(lambda batches: _pieces(batches, common), "place long, doc long, version long, start long, n long, packed binary")
+    pieces = docs.mapInPandas(lambda batches: _pieces(batches, common), "place long, doc long, version long, starts array<long>, n long, packed binary")
     kept = pieces.repartition("place").sortWithinPartitions("place").mapInPandas(_kept, "doc long, version long, run long")
     kept = kept.groupBy("doc", "version").agg(F.collect_list("run").alias("kept"))
     left = docs.join(kept, ["doc", "version"], "left").select("doc", "text", "own", "kept")
