@@ -147,7 +147,8 @@ def group_by_edits(fingerprints: DataFrame, key: str = "doc_id", fingerprint: st
     """
     rows = fingerprints.select(F.col(f"`{key}`").alias("key"), F.col(f"`{fingerprint}`").alias("fingerprint"))
     distinct = rows.groupBy(F.xxhash64("fingerprint").alias("node"), "fingerprint").agg(F.min("key").alias("least")).checkpoint()
-    bands = distinct.select("node", F.explode(_band_keys("fingerprint")).alias("cell"))
+    # Dealt out once, for the count and for the rows themselves.
+    bands = distinct.select("node", F.explode(_band_keys("fingerprint")).alias("cell")).repartition("cell")
     # Only rows that share a band travel with their fingerprint.
     shared = bands.groupBy("cell").agg(F.min("node").alias("one"), F.max("node").alias("other")).where("one < other").select("cell")
     members = bands.join(shared, "cell").join(distinct.select("node", "fingerprint"), "node")
