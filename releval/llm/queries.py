@@ -26,6 +26,8 @@ from releval.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 GOOD_QUALITY = 0.3
 TOXIC = 0.5
+#: Labelled documents that a classifier learns from at most.
+MOST_LABELS = 200_000
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,10 +90,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", F.col("predicted.lang").alias("lang_pred"), F.col("predicted.score").alias("score"))
 
 
-def _labelled(rows: DataFrame, spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    """The rows that may teach: those with a label outside the fold that is kept out."""
-    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col(label).alias("label"))
-    return rows.join(labels.where(~_held_out()), "doc_id")
+def _labelled(rows: DataFrame, spark: SparkSession, data_dir: str, label: str, most: int = MOST_LABELS) -> DataFrame:
+    """The rows that may teach: those with a label outside the fold that is kept out.
+
+    Of more than ``most`` labels, those with the smallest hashes of their ids are
+    used.  So they can be sent to the documents, and no text has to travel.
+    """
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col(label).alias("label")).where(~_held_out() & F.col("label").isNotNull())
+    return rows.join(F.broadcast(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)), "doc_id")
 
 
 def _held_out() -> Column:
