@@ -7,7 +7,10 @@ Parsing happens once per body in the JVM; no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 HITS_PATH = "$.__main__.result.hits.hits"
@@ -33,9 +36,29 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+@contextmanager
+def repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """Columns that parse JSON accept objects with a repeated key, which is valid
+    JSON, if they are added to a DataFrame inside this block."""
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def parse_body(body: Column) -> Column:
-    """VARIANT of the body, NULL when it is not valid JSON (or is empty)."""
-    return F.try_parse_json(body)
+    """VARIANT of the body, NULL when it is not exactly one valid JSON value.
+
+    The parser ignores what follows the first value, so the body is parsed as
+    the first of two elements of a list; the other is a digest of the body, and
+    it is in its place only if the body is one value.
+    """
+    digest = F.md5(body)
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), digest, F.lit('"]')))
+    return let(pair, lambda p: F.when(F.try_variant_get(p, "$[1]", "string") == digest, F.try_variant_get(p, "$[0]", "variant")))
 
 
 def hits_value(parsed: Column) -> Column:
@@ -49,7 +72,7 @@ def variant_type(v: Column) -> Column:
 
 
 def is_json_array(v: Column) -> Column:
-    return F.coalesce(variant_type(v).startswith("ARRAY"), F.lit(False))
+    return as_variant_array(v).isNotNull()
 
 
 def is_json_null(v: Column) -> Column:
@@ -96,5 +119,4 @@ def decode_json_string(text: Column) -> Column:
 
     Text that is not a JSON string literal is returned unchanged.
     """
-    v = F.try_parse_json(text)
-    return F.when(is_json_string(v), F.try_variant_get(v, "$", "string")).otherwise(text)
+    return let(parse_body(text), lambda v: F.when(is_json_string(v), F.try_variant_get(v, "$", "string")).otherwise(text))

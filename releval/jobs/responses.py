@@ -117,7 +117,7 @@ def search_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         scan_search_requests(spark, data_dir),
         read_blocklist(spark, data_dir),
         n=cand.sp.N_SAMPLES,
-        answer=lambda q: cand.replay_sampled(q, responses, max_rows=cand.sp.N_SAMPLES),
+        answer=lambda q: cand.replay_search_responses(q, responses),
     )
     path = new_output_dir(spark, "candidates")
     write_candidates_csv(candidates, path)

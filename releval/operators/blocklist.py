@@ -4,22 +4,19 @@ A term is blocked when it contains a word as a literal substring (so 'a.b'
 matches only a dot, and 'cum' also blocks 'document').  Words are compared
 lower-cased and trimmed; empty and repeated words act once.
 
-The list is small and curated, so it is broadcast and tested with a nested
-loop of ``contains`` against each term.  Its size is checked first: above
-``max_broadcast_words`` the match becomes an exact equi-join instead, between
-the words and every substring of each term whose length equals some word's
-length; that join shuffles and scales with both sides.
+Terms meet the words in an equi-join: each term is cut into its substrings of
+the lengths that words have, and those are joined with the words.  The work
+grows with the length of the terms, not with the number of words, and Spark
+chooses how to join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from releval.functions.text import normalize_word
 
-MAX_BROADCAST_WORDS = 10_000
-
 
 def blocklist_words(blocklist: DataFrame, col: str = "word") -> DataFrame:
     """Distinct normalized, non-empty words as a one-column frame ``word``."""
@@ -30,52 +27,44 @@ def blocklist_words(blocklist: DataFrame, col: str = "word") -> DataFrame:
     )
 
 
-def term_word_matches(
-    terms: DataFrame, words: DataFrame, term: str = "term", max_broadcast_words: int = MAX_BROADCAST_WORDS,
-    keep: tuple[str, ...] = (),
-) -> DataFrame:
-    """(term, word, *keep) for every word contained in a term; ``terms``
-    must hold distinct terms."""
-    t = terms.select(term, *keep).where(F.col(term).isNotNull())
-    n_words = words.count()
-    if n_words <= max_broadcast_words:
-        return t.join(F.broadcast(words), F.col(term).contains(F.col("word"))).select(term, "word", *keep)
-    # One row per distinct word length: bounded by the longest word.
-    lengths = [r[0] for r in words.select(F.length("word")).distinct().collect()]
-    subs = t.select(term, *keep, F.explode(_substrings(F.col(term), lengths)).alias("word"))
-    return subs.join(words, "word").select(term, "word", *keep).distinct()
+def _pieces(text: Column, words: DataFrame) -> Column:
+    """Distinct substrings of ``text`` that are as long as some word."""
+    # One number per distinct word length: bounded by the longest word.
+    lengths = sorted(r[0] for r in words.select(F.length("word")).distinct().collect())
+
+    def of_length(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.length(text) - n + 1)
+        return F.when(F.length(text) >= n, F.transform(starts, lambda i: F.substring(text, i, n)))
 
+    none = F.array().cast("array<string>")
+    return F.array_distinct(F.flatten(F.array(none, *[F.coalesce(of_length(n), none) for n in lengths])))
 
-def _substrings(text, lengths: list[int]):
-    """Distinct substrings of ``text`` of each of the given lengths."""
 
-    def of_length(n: int):
-        starts = F.sequence(F.lit(1), F.length(text) - n + 1)
-        return F.when(
-            F.length(text) >= n, F.transform(starts, lambda i: F.substring(text, i, n))
-        ).otherwise(F.array().cast("array<string>"))
+def term_word_matches(terms: DataFrame, words: DataFrame, term: str = "term", keep: tuple[str, ...] = ()) -> DataFrame:
+    """(term, word, *keep) for every word contained in a term; ``terms``
+    must hold distinct terms."""
+    pieces = terms.select(term, *keep, F.explode(_pieces(F.col(term), words)).alias("word"))
+    return pieces.join(words, "word").select(term, "word", *keep)
 
-    return F.array_distinct(F.flatten(F.array(*[of_length(n) for n in lengths])))
 
+def drop_blocked_terms(df: DataFrame, words: DataFrame, term: str = "term") -> DataFrame:
+    """Rows of ``df`` whose term contains none of ``words``; ``df`` must hold
+    distinct terms.
 
-def drop_blocked_terms(
-    df: DataFrame, words: DataFrame, term: str = "term", max_broadcast_words: int = MAX_BROADCAST_WORDS
-) -> DataFrame:
-    """Rows of ``df`` whose term contains none of ``words``."""
-    if words.count() <= max_broadcast_words:
-        return df.join(F.broadcast(words), F.col(term).contains(F.col("word")), "left_anti")
-    blocked = term_word_matches(df.select(term).distinct(), words, term, max_broadcast_words)
-    return df.join(blocked.select(term).distinct(), term, "left_anti")
+    The pieces of a term are counted where the term is, so that the term
+    statistics below are computed once and need no further shuffle when Spark
+    broadcasts the words.
+    """
+    pieces = df.withColumn("_piece", F.explode_outer(_pieces(F.col(term), words)))
+    found = pieces.join(words.select(F.col("word").alias("_piece"), F.lit(1).alias("_found")), "_piece", "left")
+    return found.groupBy(*df.columns).agg(F.count("_found").alias("_found")).where("_found = 0").drop("_found")
 
 
-def blocklist_hits(
-    stats: DataFrame, words: DataFrame, max_broadcast_words: int = MAX_BROADCAST_WORDS
-) -> DataFrame:
+def blocklist_hits(stats: DataFrame, words: DataFrame) -> DataFrame:
     """Per word, how many distinct terms it blocks and their total freq;
     words that match nothing get zeros."""
-    matches = term_word_matches(stats, words, "term", max_broadcast_words, keep=("freq",))
     per_word = (
-        matches
+        term_word_matches(stats, words, "term", keep=("freq",))
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n_terms"), F.sum("freq").alias("n_requests"))
     )

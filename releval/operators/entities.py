@@ -226,13 +226,3 @@ def image_judgments(
         entities.where(F.col("typ") == F.lit(typ)), prop, tuple(ratings), excluded_sites
     )
     return conform_judgments(attach_rating(pairs, ratings), unquote=unquote)
-
-
-def union_ratings(*labelled: DataFrame) -> DataFrame:
-    """UNION ALL of labelled judgment sets (duplicates and opposite ratings
-    stay).  ``image_judgments`` gets both ratings from one scan; this joins
-    sets built separately, by column name."""
-    out = labelled[0]
-    for df in labelled[1:]:
-        out = out.unionByName(df)
-    return out

@@ -9,13 +9,12 @@ shuffle at all.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from releval.functions import json as js
 from releval.functions.hashing import hash_uniform
 from releval.operators.ids import number_bounded
-from releval.sources import schemas
 
 TOP = 50
 K = 12
@@ -85,7 +84,9 @@ def classify_responses(df: DataFrame, top: int = TOP) -> DataFrame:
         js.parse_body(F.col("body")),
         lambda parsed: _classification(parsed, F.col("http_status"), top),
     )
-    return df.withColumn("_c", c).select(
+    with js.repeated_keys_allowed(df.sparkSession):
+        classified = df.withColumn("_c", c)
+    return classified.select(
         *[x for x in df.columns], F.col("_c.status").alias("status"),
         F.col("_c.n_hits").alias("n_hits"), F.col("_c.hits").alias("hits"),
     )
@@ -173,17 +174,6 @@ def assign_search_ids(usable: DataFrame, order: str = "draw_rank") -> DataFrame:
     return number_bounded(usable, [order], start=1, col="search_id")
 
 
-def concat_candidates(*batches: DataFrame) -> DataFrame:
-    """UNION ALL of candidate batches under the candidate schema; no batch
-    gives an empty frame with that schema."""
-    if not batches:
-        return SparkSession.getActiveSession().createDataFrame([], schemas.CANDIDATES)
-    out = batches[0].select(*schemas.CANDIDATE_COLUMNS)
-    for b in batches[1:]:
-        out = out.unionByName(b.select(*schemas.CANDIDATE_COLUMNS))
-    return out
-
-
 def sort_hits_by_score(df: DataFrame) -> DataFrame:
     """Sampled hits by search, then descending score, ties by result."""
     return df.orderBy("search_id", F.col("score").desc(), F.col("result").asc())

@@ -8,13 +8,13 @@ depends only on the rows and the seed, never on partitioning or row order.
   Spark plans ``orderBy(...).limit(n)`` as a per-partition top-n followed by a
   merge of at most n rows per partition, so no full sort or shuffle happens.
 * ``pick_language`` picks one element of an array uniformly.
-* ``stratified_sample`` keeps the n smallest uniform keys per stratum with a
-  row-number filter that Spark applies partially before the shuffle.
+* ``head_tail_sample`` takes such a top-n, with uniform keys, of the popular
+  and of the rare terms.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from releval.functions.hashing import exponential_key, hash_uniform
@@ -61,34 +61,21 @@ def pick_language(
     return df.withColumn(out, F.when(F.size(langs) > 0, F.try_element_at(langs, idx)))
 
 
-def stratified_sample(
-    df: DataFrame,
-    stratum: str,
-    per_stratum: int,
-    key: str = "term",
-    seed: int = SEED,
-    purpose: str = "stratum",
-    rank_col: str = "draw_rank",
+def uniform_sample(
+    df: DataFrame, n: int, key: str = "term", seed: int = SEED, purpose: str = "stratum", rank_col: str = "draw_rank"
 ) -> DataFrame:
-    """Per stratum, the ``per_stratum`` rows with the smallest uniform key
-    (ties by ``key``), unweighted; ``rank_col`` counts from 1 in each."""
-    u = hash_uniform(seed, purpose, F.col(key))
-    w = Window.partitionBy(stratum).orderBy("_u", key)
-    return (
-        df.withColumn("_u", u)
-        .withColumn(rank_col, F.row_number().over(w))
-        .where(F.col(rank_col) <= per_stratum)
-        .withColumn(rank_col, F.col(rank_col).cast("int"))
-        .drop("_u")
-    )
+    """The ``n`` rows with the smallest uniform key (ties by ``key``), unweighted;
+    ``rank_col`` numbers them from 1."""
+    top = df.withColumn("_u", hash_uniform(seed, purpose, F.col(key))).orderBy("_u", key).limit(n)
+    return number_bounded(top, ["_u", key], start=1, col=rank_col).drop("_u")
 
 
 def head_tail_sample(
     stats: DataFrame, n: int = N_SAMPLES, threshold: int = 50, seed: int = SEED
 ) -> DataFrame:
     """Half of the sample from popular terms (freq >= threshold), half from
-    rare ones, each uniformly."""
-    strata = stats.withColumn(
-        "stratum", F.when(F.col("freq") >= threshold, F.lit("head")).otherwise(F.lit("tail"))
-    )
-    return stratified_sample(strata, "stratum", n // 2, seed=seed)
+    rare ones, each uniformly; ``stratum`` tells which."""
+    popular = F.coalesce(F.col("freq") >= threshold, F.lit(False))
+    head = uniform_sample(stats.where(popular), n // 2, seed=seed).withColumn("stratum", F.lit("head"))
+    tail = uniform_sample(stats.where(~popular), n // 2, seed=seed).withColumn("stratum", F.lit("tail"))
+    return head.unionByName(tail)

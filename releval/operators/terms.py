@@ -24,14 +24,18 @@ def term_frequencies(queries: DataFrame) -> DataFrame:
 
 def term_languages(queries: DataFrame) -> DataFrame:
     """Per term, its distinct languages sorted by code point."""
-    return queries.groupBy("term").agg(F.array_sort(F.collect_set("lang")).alias("langs"))
+    return term_stats(queries).select("term", "langs")
 
 
 def term_stats(queries: DataFrame) -> DataFrame:
-    """Frequency and languages in one aggregation; no IP leaves it."""
-    return queries.groupBy("term").agg(
-        F.count("ip").alias("freq"),
-        F.array_sort(F.collect_set("lang")).alias("langs"),
+    """Frequency and sorted languages of each term; no IP leaves it.
+
+    The log is first counted by (term, language), which needs no list per
+    group; lists are built from one row per language.
+    """
+    counts = queries.groupBy("term", "lang").agg(F.count("ip").alias("freq"))
+    return counts.groupBy("term").agg(
+        F.sum("freq").alias("freq"), F.array_sort(F.collect_list("lang")).alias("langs")
     )
 
 
@@ -83,11 +87,12 @@ def distinct_clients(queries: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_clients(queries: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct client IPs per term: fixed-size
-    sketches merge map-side, so the cost does not grow with distinct IPs."""
+def approx_distinct_clients(queries: DataFrame, log2_size: int = 12) -> DataFrame:
+    """HyperLogLog estimate of distinct client IPs per term.  Sketches merge
+    map-side and grow to ``2 ** log2_size`` slots at most; those of rare terms
+    stay small and exact."""
     return queries.groupBy("term").agg(
-        F.approx_count_distinct("ip", rsd).cast("bigint").alias("n_clients_est")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("ip", log2_size)), F.lit(0)).cast("bigint").alias("n_clients_est")
     )
 
 

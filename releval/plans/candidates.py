@@ -5,10 +5,8 @@ terms -> blocklist (after sampling, without refill) -> one language per term
 -> one search call per (term, language) -> usable answers numbered in draw
 order -> k hits sampled per answer -> candidates sorted by search and score.
 
-The sample is at most n rows, so the sampled queries are broadcast to pick
-out their answers; answers are stored (checkpointed) before they are read
-again, so retries and later actions never repeat a call or see a different
-answer.
+Answers are stored (checkpointed) before they are read again, so retries and
+later actions never repeat a call or see a different answer.
 """
 
 from __future__ import annotations
@@ -49,6 +47,7 @@ class HttpTransport:
         self.timeout = timeout
 
     def __call__(self, params: dict) -> tuple:
+        import http.client
         import urllib.error
         import urllib.parse
         import urllib.request
@@ -61,7 +60,7 @@ class HttpTransport:
                 return r.status, r.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as e:
             return e.code, e.read().decode("utf-8", errors="replace")
-        except Exception:
+        except (OSError, http.client.HTTPException):
             return None, None
 
 
@@ -91,8 +90,8 @@ def fetch_search_responses(
     def ask(params: dict) -> tuple:
         try:
             return transport(params)
-        except Exception:
-            # No answer: classified as an HTTP error, like a connection error.
+        except OSError:
+            # No answer from the network: classified as an HTTP error.
             return None, None
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -111,34 +110,25 @@ def fetch_search_responses(
 def replay_search_responses(queries: DataFrame, responses: DataFrame) -> DataFrame:
     """Answer (term, language) rows from recorded calls instead of the live
     service: the latest recorded answer with exactly equal term and language,
-    NULLs when there is none.  Answers are checkpointed before reuse."""
+    NULLs when there is none.  Answers are checkpointed before reuse.
+
+    The latest call is found on ids alone; only its body is then fetched.
+    """
     wanted = queries.select("term", "language").distinct()
-    latest = rs.latest_responses(
-        responses.join(wanted, ["term", "language"], "left_semi"),
-        ["response_id", "http_status", "body"],
+    calls = responses.select("term", "language", "fetched_at", "response_id")
+    latest = rs.latest_responses(calls.join(wanted, ["term", "language"], "left_semi"), ["response_id"])
+    answers = responses.select("response_id", "http_status", "body").join(
+        latest.select("response_id"), "response_id", "left_semi"
     )
+    # Copies of a call are equal; those of one task are dropped before the shuffle.
+    answers = answers.dropDuplicates(["response_id"])
     ensure_checkpoint_dir(queries.sparkSession)
-    return queries.join(latest, ["term", "language"], "left").checkpoint(eager=True)
-
-
-MAX_BROADCAST_QUERIES = 1_000_000
-
-
-def replay_sampled(queries: DataFrame, responses: DataFrame, max_rows: int = sp.N_SAMPLES) -> DataFrame:
-    """``replay_search_responses`` for a sample of at most ``max_rows`` rows
-    (the sample size n): the sample is broadcast both to select its answers
-    and to attach them.  Above ``MAX_BROADCAST_QUERIES`` rows the plain
-    shuffle join is used."""
-    if max_rows > MAX_BROADCAST_QUERIES:
-        return replay_search_responses(queries, responses)
-    wanted = F.broadcast(queries.select("term", "language").distinct())
-    latest = rs.latest_responses(
-        responses.join(wanted, ["term", "language"], "left_semi"),
-        ["response_id", "http_status", "body"],
+    return (
+        queries.join(latest, ["term", "language"], "left")
+        .join(answers, "response_id", "left")
+        .select(*queries.columns, "response_id", "http_status", "body")
+        .checkpoint(eager=True)
     )
-    ensure_checkpoint_dir(queries.sparkSession)
-    # At most one answer per sampled pair, so this side is bounded by n too.
-    return queries.join(F.broadcast(latest), ["term", "language"], "left").checkpoint(eager=True)
 
 
 def candidates_from_answers(

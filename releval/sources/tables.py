@@ -18,21 +18,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has
-    cores (a small file of one row group) over all cores.
-
-    Per-row work on these tables (JSON parsing, array functions) is CPU
-    heavy, so a one-task scan would leave the cluster idle.  Large inputs
-    already split into many partitions and pass through unchanged, without a
-    shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema (inferred for tables without one)."""
     schema = {
@@ -52,10 +37,8 @@ def scan_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_search_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recorded answers of the search service, spread over all cores when the
-    input is a single small file.
-    """
-    return spread_small_input(read_table(spark, data_dir, "search_responses"))
+    """Recorded answers of the search service."""
+    return read_table(spark, data_dir, "search_responses")
 
 
 def scan_entity_snapshot(

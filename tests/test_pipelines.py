@@ -13,6 +13,7 @@ from releval.plans import candidates as cand
 from releval.plans import judgments as pj
 from releval.plans import labeling as plan
 from releval.sources import schemas
+from releval.sources.csv import read_candidates_csv, write_candidates_csv
 from releval.sources.jdbc import DERBY_PROPERTIES, embedded_derby_url, read_jdbc_table, replace_jdbc_table
 from releval.sources.tables import read_blocklist, scan_entity_snapshot, scan_search_requests, scan_search_responses
 from tests.conftest import data_dir
@@ -68,7 +69,7 @@ def test_pipeline_with_failed_searches_only_keeps_schema(spark):
 def test_replayed_answers_are_stored(spark):
     d = data_dir("sf0.001")
     q = spark.createDataFrame([("lighthouse", "en", 1)], "term string, language string, draw_rank int")
-    answered = cand.replay_sampled(q, scan_search_responses(spark, d))
+    answered = cand.replay_search_responses(q, scan_search_responses(spark, d))
     plan_text = answered._jdf.queryExecution().analyzed().toString()
     assert "LogicalRDD" in plan_text
 
@@ -117,15 +118,13 @@ def test_judgments_all_snapshots_resume(spark):
     assert first.count() == len(expected)
 
 
-def test_union_and_concat_keep_duplicates_and_schema(spark):
-    from releval.operators.entities import union_ratings
-
-    a = spark.createDataFrame([("t", "en", "r", 1)], "searchTerm string, language string, result string, rating int")
-    b = spark.createDataFrame([("t", "en", "r", -1), ("t", "en", "r", -1)], a.schema)
-    assert union_ratings(b, a).count() == 3
-    batch = spark.createDataFrame([(1, "t", "en", "r", 1.0)], schemas.CANDIDATES)
-    assert rs.concat_candidates(batch, batch).count() == 2
-    assert rs.concat_candidates().schema.simpleString() == schemas.CANDIDATES.simpleString()
+def test_csv_keeps_odd_texts(spark):
+    # Texts made up for the test: control characters, quotes and near-empty ones.
+    texts = ["", None, "\x01", "\u0000", '""', '"', " ", "a\nb", "NULL"]
+    rows = [(i, text, "en", "r", 1.0) for i, text in enumerate(texts)]
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out")
+    write_candidates_csv(spark.createDataFrame(rows, schemas.CANDIDATES), path)
+    assert [r.term for r in sorted(read_candidates_csv(spark, path).collect())] == texts
 
 
 def test_row_ids_spread_a_large_group_of_copies(spark):

@@ -50,11 +50,12 @@ def test_validity_filters_reach_the_scan_and_prune_hits(spark):
     assert "page_title" not in read and "geocoded_data" not in read and "identity" not in read
 
 
-def test_term_aggregation_is_partial_before_shuffle(spark):
+def test_log_rows_meet_plain_hash_aggregates(spark):
     plan = plan_of(log_jobs.term_stats(spark, data_dir("sf0.01")))
     tree = plan.split("\n\n", 1)[0]
-    below_exchange = tree.split("Exchange", 1)[1]
-    assert "HashAggregate" in below_exchange
+    aggregates = re.findall(r"(\w*Aggregate)", tree)  # from the result down to the scan
+    assert aggregates[-2:] == ["HashAggregate", "HashAggregate"]
+    assert re.search(r"HashAggregate", tree.rsplit("Exchange", 1)[1])
 
 
 def test_top_terms_limit_each_language_before_shuffle(spark):

@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from releval.functions.json import decode_json_string
 from releval.jobs import result_sql
 from releval.jobs import responses as jobs
 from releval.operators import responses as rs
@@ -39,6 +41,12 @@ def test_classification_order(spark):
         (8, None, None),
         (9, 200, _body(good)),
         (10, 200, "<html>"),
+        (11, 200, _body(good) + " junk"),
+        (12, 200, _body(good) + _body(good)),
+        (13, 200, _body(good) + ", 1"),
+        (14, 200, _body(good)[:-1] + ', "a": 1, "a": 2}'),
+        (15, 200, " " + _body(good) + "\n"),
+        (16, 200, _body(good) + "] junk"),
     ]
     df = spark.createDataFrame(rows, "response_id bigint, http_status int, body string")
     got = {r.response_id: (r.status, r.n_hits) for r in rs.classify_responses(df).collect()}
@@ -46,9 +54,18 @@ def test_classification_order(spark):
         1: ("http_error", None), 2: ("invalid_json", None), 3: ("missing_keys", None),
         4: ("no_results", 0), 5: ("malformed_hit", 1), 6: ("missing_keys", None),
         7: ("no_results", 0), 8: ("http_error", None), 9: ("ok", 1), 10: ("invalid_json", None),
+        11: ("invalid_json", None), 12: ("invalid_json", None), 13: ("invalid_json", None),
+        14: ("ok", 1), 15: ("ok", 1), 16: ("invalid_json", None),
     }
 
 
+def test_json_strings_are_decoded_only_when_whole(spark):
+    stored = ['"a.jpg"', '"a.jpg" (old)', '"b \\"c\\".jpg"', "a.jpg", "7", None]
+    df = spark.createDataFrame([(s,) for s in stored], "value string")
+    got = [r[0] for r in df.select(decode_json_string(F.col("value"))).collect()]
+    assert got == ["a.jpg", '"a.jpg" (old)', 'b "c".jpg', "a.jpg", "7", None]
+
+
 @pytest.mark.parametrize("n", [1, 12, 13, 60])
 def test_hit_sample_sizes_and_pool(spark, n):
     hits = [{"_source": {"title": f"File:{i}.jpg"}, "_score": float(100 - i)} for i in range(n)]

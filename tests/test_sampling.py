@@ -41,25 +41,12 @@ def test_weighted_sample_independent_of_partitioning(spark):
 
 
 def test_weighted_sample_inclusion_rates(spark):
-    # Weights 1, 3, 6 and n = 2: exact inclusion probabilities are
-    # 0.2929, 0.7833 and 0.9238 for successive weighted draws.
-    df = spark.createDataFrame([("a", 1), ("b", 3), ("c", 6)], "term string, freq bigint")
-    seeds = spark.range(3000).withColumnRenamed("id", "seed")
-    from releval.functions.hashing import exponential_key
-    keyed = df.crossJoin(F.broadcast(seeds)).withColumn(
-        "k", exponential_key(
-            F.conv(F.substring(F.md5(F.concat_ws("|", F.col("seed").cast("string"), F.lit("term"), "term")), 1, 13), 16, 10)
-            .cast("bigint").cast("double").__add__(0.5).__truediv__(float(2 ** 52)),
-            F.col("freq"),
-        )
-    )
-    from pyspark.sql import Window
-    w = Window.partitionBy("seed").orderBy("k", "term")
-    picked = keyed.withColumn("r", F.row_number().over(w)).where("r <= 2")
-    counts = dict(picked.groupBy("term").count().collect())
-    assert abs(counts["a"] / 3000 - 0.2929) < 0.03
-    assert abs(counts["b"] / 3000 - 0.7833) < 0.03
-    assert abs(counts["c"] / 3000 - 0.9238) < 0.03
+    # Drawing 2000 of 6000 terms of weight 6 and 54000 of weight 1 one by one
+    # takes 773 heavy ones on average: 6000 (1 - x^6) with
+    # 6000 (1 - x^6) + 54000 (1 - x) = 2000.
+    df = spark.range(60_000).selectExpr("concat('t', id) AS term", "IF(id % 10 = 0, 6L, 1L) AS freq")
+    heavy = [sp.weighted_sample(df, n=2000, seed=seed).where("freq = 6").count() for seed in range(5)]
+    assert abs(sum(heavy) / 5 - 773) < 40
 
 
 def test_pick_language_keeps_values_whole_and_is_uniform(spark):
@@ -72,16 +59,15 @@ def test_pick_language_keeps_values_whole_and_is_uniform(spark):
     assert 0.45 < share < 0.55
 
 
-@pytest.mark.parametrize("limit", [10_000, 0])
-def test_blocklist_substring_match_both_strategies(spark, limit):
+def test_blocklist_matches_substrings(spark):
     terms = spark.createDataFrame(
         [("cold ring",), ("axb",), ("a.b c",), ("document",), ("ok",)], "term string"
     )
     words = bl.blocklist_words(spark.createDataFrame(
         [("old",), (" OLD ",), ("a.b",), ("cum",), ("",)], "word string"
     ))
-    kept = {r.term for r in bl.drop_blocked_terms(terms, words, max_broadcast_words=limit).collect()}
+    kept = {r.term for r in bl.drop_blocked_terms(terms, words).collect()}
     assert kept == {"axb", "ok"}
     stats = terms.withColumn("freq", F.lit(2).cast("bigint"))
-    hits = {r.word: (r.n_terms, r.n_requests) for r in bl.blocklist_hits(stats, words, limit).collect()}
+    hits = {r.word: (r.n_terms, r.n_requests) for r in bl.blocklist_hits(stats, words).collect()}
     assert hits == {"old": (1, 2), "a.b": (1, 2), "cum": (1, 2)}

@@ -11,6 +11,7 @@ from releval.plans.ingest import ingest_request_log, read_clean_log
 from releval.sources import schemas
 from releval.sources.tables import scan_search_requests
 from releval.streaming import requests as srq
+from releval.streaming.sinks import FirstCopySink
 from tests.conftest import data_dir
 from tests.sql_compare import assert_same, sql_rows
 
@@ -61,9 +62,9 @@ def test_streams_restart_without_losing_or_repeating(spark):
     for i, part in enumerate(parts):
         _deliver(part, inbox, f"p{i}")
         first = jobs.run_first_copies(spark, inbox, dedup_out, dedup_ck)
-        agg = srq.term_counts(srq.on_time_requests(srq.read_request_stream(spark, inbox)))
+        agg = srq.term_counts(srq.read_request_stream(spark, inbox))
         terms = jobs.run_upsert(spark, agg, terms_out, terms_ck, ["term"], "term string, freq bigint")
-        hourly = srq.hourly_volume(srq.on_time_requests(srq.read_request_stream(spark, inbox)))
+        hourly = srq.hourly_volume(srq.read_request_stream(spark, inbox))
         hours = jobs.run_upsert(spark, hourly, hours_out, hours_ck, ["window_start"],
                                 "window_start timestamp, n_requests bigint, n_web bigint")
     assert_same(first, d, result_sql("streaming_dedup_requests"))
@@ -85,13 +86,28 @@ def test_ingest_rerun_keeps_each_request_once(spark):
     assert clean.count() == len(expected)
 
 
-def test_fast_first_copies_emit_each_request_once(spark):
+def test_deliveries_add_up_to_the_whole_log(spark):
     d = data_dir("odd")
-    root = tempfile.mkdtemp(prefix="fast-dedup-")
-    stream = srq.first_copies(srq.read_request_stream(spark, os.path.join(d, "search_requests.parquet")), exact=False)
-    q = (stream.writeStream.format("parquet").option("path", os.path.join(root, "out"))
-         .option("checkpointLocation", os.path.join(root, "ck")).trigger(availableNow=True).start())
-    q.awaitTermination()
-    out = spark.read.parquet(os.path.join(root, "out"))
-    _, expected = sql_rows(d, result_sql("streaming_dedup_requests"))
-    assert out.count() == out.select("request_id").distinct().count() == len(expected)
+    root = tempfile.mkdtemp(prefix="deliveries-")
+    out = os.path.join(root, "clean")
+    parts = [spark.read.schema(schemas.SEARCH_REQUESTS).parquet(p) for p in _split_log(spark, d, root)]
+    for name in (0, 1, 0):  # the first one runs again at last
+        ingest_request_log(parts[name], out, f"part{name}")
+    clean = read_clean_log(spark, out).select(*schemas.SEARCH_REQUESTS.names)
+    assert_same(clean, d, result_sql("request_log_ingest"))
+
+
+def test_first_copies_count_days_alike_in_every_zone(spark):
+    root = tempfile.mkdtemp(prefix="first-copies-")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        # Days since 1 March 2021; the clocks change within the first two weeks.
+        for batch, days in enumerate([[10.0, 9.0], [15.9], [16.1]]):
+            rows = [("a", 1614556800 + int(day * 86400)) for day in days]
+            frame = spark.createDataFrame(rows, "request_id string, s long")
+            FirstCopySink(root + "/out")(frame.selectExpr("request_id", "timestamp_seconds(s) dt", "timestamp_seconds(s) ingested"), batch)
+        stored = spark.read.parquet(root + "/out").selectExpr("(unix_seconds(ingested) - 1614556800) / 86400").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(round(r[0], 1) for r in stored) == [9.0, 16.1]
