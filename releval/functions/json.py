@@ -114,9 +114,14 @@ def score_value(hit: Column) -> Column:
     return let(hit_score(hit), lambda s: F.when(is_json_number(s), F.try_variant_get(s, "$", "double")))
 
 
+def json_string_text(text: Column) -> Column:
+    """The text that a JSON string literal stands for, NULL for any other text."""
+    return let(parse_body(text), lambda v: F.when(is_json_string(v), F.try_variant_get(v, "$", "string")))
+
+
 def decode_json_string(text: Column) -> Column:
     """Decode a JSON string literal ('"A \\"b\\".jpg"' -> 'A "b".jpg').
 
     Text that is not a JSON string literal is returned unchanged.
     """
-    return let(parse_body(text), lambda v: F.when(is_json_string(v), F.try_variant_get(v, "$", "string")).otherwise(text))
+    return F.coalesce(json_string_text(text), text)
