@@ -4,6 +4,7 @@ import pytest
 
 from releval.jobs import logs as jobs
 from releval.jobs import result_sql
+from releval.operators import terms as tm
 from tests.conftest import data_dir
 from tests.sql_compare import assert_same, sql_rows
 
@@ -64,3 +65,10 @@ def test_day_results_ignore_session_time_zone(spark):
         assert_same(jobs.late_request_report(spark, d), d, result_sql("late_request_report"))
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_client_estimates_of_rare_terms_are_exact(spark):
+    queries = spark.range(100_000).selectExpr("concat('t', id DIV 2) AS term", "concat('10.0.', id) AS ip")
+    alone = spark.createDataFrame([("no client", None)], "term string, ip string")
+    found = tm.approx_distinct_clients(queries.unionByName(alone)).groupBy("n_clients_est").count().collect()
+    assert dict(map(tuple, found)) == {2: 50_000, 0: 1}
