@@ -11,6 +11,7 @@ which the whole fingerprints then confirm.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 
 from releval.llm.cells import links_within, whole_cells
 from releval.llm.components import connected_components
-from releval.llm.texts import code_points, grouped
+from releval.llm.texts import code_points, grouped, unpacked
 
 WALKS = 2
 #: Notes sampled from each walk, a byte each.
@@ -35,6 +36,8 @@ GRAM = 4
 #: Bands of so many notes each, sampled from one walk's.
 BANDS, BAND_NOTES = 32, 6
 
+WITH_COPY = T.StructType().add("n_chars", T.LongType()).add("edited_sha256", T.StringType()).add("fingerprint", T.BinaryType()).add("edited_fingerprint", T.BinaryType())
+
 _RANDOM = np.random.default_rng(20)
 _COINS = _RANDOM.integers(0, 256, (WALKS, 2, STEPS)) | np.array([[1], [0]])
 _BANDS = np.array([_RANDOM.choice(NOTES, BAND_NOTES, replace=False) + NOTES * (b % WALKS) for b in range(BANDS)])
@@ -116,6 +119,32 @@ def edit_fingerprint(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series([row.tobytes() for group in grouped(batch) for row in edit_fingerprints(group)], dtype=object)
 
 
+def edited_copy(text: str, other: str) -> str:
+    """The text with its last half replaced by as many characters from the start of
+    the other text, or by all of it if it is shorter."""
+    half = len(text) // 2
+    return text[: len(text) - half] + other[:half]
+
+
+@F.pandas_udf(WITH_COPY)
+def fingerprints_with_edited_copy(packed: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    """The fingerprints of each text and of its ``edited_copy`` from another text, both
+    given ``packed``.  Only a group of texts is unpacked at a time."""
+    for texts, others in packed:
+        sizes: list[int] = []
+        digests: list[str] = []
+
+        def both(texts: pd.Series = texts, others: pd.Series = others, sizes: list[int] = sizes, digests: list[str] = digests) -> Iterator[str]:
+            for text, other in zip(map(unpacked, texts), map(unpacked, others), strict=True):
+                edited = edited_copy(text, other)
+                sizes.append(len(text))
+                digests.append(hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest())
+                yield from (text, edited)
+
+        prints = [row.tobytes() for group in grouped(both()) for row in edit_fingerprints(group)]
+        yield pd.DataFrame({"n_chars": sizes, "edited_sha256": digests, "fingerprint": prints[::2], "edited_fingerprint": prints[1::2]})
+
+
 def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The share of equal notes in the walk that has the most."""
     return (a == b).reshape(-1, WALKS, NOTES).mean(axis=2).max(axis=1)
@@ -149,8 +178,10 @@ def group_by_edits(fingerprints: DataFrame, key: str = "doc_id", fingerprint: st
     distinct = rows.groupBy(F.xxhash64("fingerprint").alias("node"), "fingerprint").agg(F.min("key").alias("least")).checkpoint()
     # Dealt out once, for the count and for the rows themselves.
     bands = distinct.select("node", F.explode(_band_keys("fingerprint")).alias("cell")).repartition("cell")
-    # Only rows that share a band travel with their fingerprint.
-    shared = bands.groupBy("cell").agg(F.min("node").alias("one"), F.max("node").alias("other")).where("one < other").select("cell")
+    # Only rows that share a band travel with their fingerprint.  Near copies share
+    # most bands; of bands with the same members, told by a digest, one is compared.
+    members = [F.min("node").alias("one"), F.max("node").alias("other"), F.count("*").alias("n"), F.bit_xor("node").alias("digest")]
+    shared = bands.groupBy("cell").agg(*members).where("one < other").groupBy("one", "other", "n", "digest").agg(F.min("cell").alias("cell")).select("cell")
     members = bands.join(shared, "cell").join(distinct.select("node", "fingerprint"), "node")
 
     def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from releval.llm.contamination import find_contained_items
-from releval.llm.edits import edit_fingerprint, group_by_edits, likeness
+from releval.llm.edits import fingerprints_with_edited_copy, group_by_edits, likeness
 from releval.llm.folds import fold
 from releval.llm.language import fit_languages
 from releval.llm.mixing import mix_sources
@@ -18,6 +18,7 @@ from releval.llm.quality import QualityModel, fit_quality, quality_statistics
 from releval.llm.repeats import remove_repeated_passages
 from releval.llm.secrets import BASE_KINDS, find_secrets, span_list
 from releval.llm.simhash import group_near_duplicates
+from releval.llm.texts import packed
 from releval.llm.toxicity import fit_toxicity
 from releval.llm.warc import read_index, write_archives
 from releval.session import new_output_dir
@@ -63,13 +64,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edit fingerprints of every document and of an edited copy, whose second half is
     replaced by the start of the next document, and how alike they are.  Also the
     group of documents that few edits connect."""
-    docs = with_next(read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
-    half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    docs = docs.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), "text", edited.alias("edited"))
-    prints = docs.select(
-        "doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), edit_fingerprint("text").alias("fingerprint"), edit_fingerprint("edited").alias("edited_fingerprint")
-    ).checkpoint()
+    docs = with_next(read_table(spark, data_dir, "documents").select("doc_id", packed(F.coalesce("text", F.lit(""))).alias("text")))
+    prints = docs.select("doc_id", "next_id", fingerprints_with_edited_copy("text", "next_text").alias("made")).select("doc_id", "next_id", "made.*").checkpoint()
     following = prints.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
     return (
         prints.join(following, "next_id")

@@ -6,6 +6,9 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Texts are handled in groups of about so many code points, which bounds the
 #: memory of a task whatever the lengths of its texts.
@@ -41,3 +44,17 @@ def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     total = np.zeros(len(values) + 1, np.float64 if values.dtype.kind == "f" else np.int64)
     np.cumsum(values, out=total[1:])
     return total[starts[1:]] - total[starts[:-1]]
+
+
+@F.pandas_udf(T.BinaryType())
+def packed(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Each text compressed, for a shuffle that carries whole texts: smaller than what
+    the shuffle's own compression leaves.  A null text stays null."""
+    compress = zstandard.ZstdCompressor().compress
+    for batch in texts:
+        yield pd.Series([None if t is None else compress(t.encode("utf-8", "surrogatepass")) for t in batch], dtype=object)
+
+
+def unpacked(text: bytes | None) -> str:
+    """A text that ``packed`` has compressed; null becomes an empty one."""
+    return "" if text is None else zstandard.decompress(text).decode("utf-8", "surrogatepass")
