@@ -10,7 +10,7 @@ import os
 
 import duckdb
 
-TABLES = ("search_requests", "search_responses", "entities", "labeling_rows", "rated_results", "blocklist")
+TABLES = ("search_requests", "search_responses", "entities", "labeling_rows", "rated_results", "service_answers", "blocklist")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
