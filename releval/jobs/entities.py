@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from releval.operators import entities as ent
 from releval.operators.ids import assign_unique_ids
 from releval.plans import judgments as plan
 from releval.session import new_output_dir
+from releval.sources.jdbc import DERBY_PROPERTIES, embedded_derby_url
 from releval.sources.tables import scan_entity_snapshot
 
 SNAPSHOT = plan.SNAPSHOT
@@ -111,21 +114,21 @@ def deduplicated_judgments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One judgment per (searchTerm, language, result); keys rated both ways
     are dropped, the others keep their rating and smallest entity id."""
     j = _judgments(spark, data_dir).where(F.col("result").isNotNull())
-    keyed = (
-        j.groupBy("searchTerm", "language", "result")
-        .agg(
-            F.min("rating").alias("_lo"),
-            F.max("rating").alias("rating"),
-            F.min("searchTermExactMatchWikidataId").alias("searchTermExactMatchWikidataId"),
-        )
-        .where(F.col("_lo") == F.col("rating"))
-    )
-    return assign_unique_ids(keyed).select(
+    return assign_unique_ids(ent.agreed_judgments(j)).select(
         "id", "searchTerm", "searchTermExactMatchWikidataId", "language", "result",
         F.col("rating").cast("int").alias("rating"),
     )
 
 
+def judgments_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The judgments of one snapshot in a uniquely keyed SQL table (an in-process
+    database here), read back."""
+    url, table = embedded_derby_url(f"releval_{uuid.uuid4().hex}"), "judgments"
+    # This database counts some characters as two.
+    plan.create_judgments_table(spark, url, table, DERBY_PROPERTIES, declared_width=2 * plan.TEXT_WIDTH)
+    return plan.load_judgments(_judgments(spark, data_dir), url, table, new_output_dir(spark, "long_judgments"), DERBY_PROPERTIES)
+
+
 def judgments_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judgment tuples added or removed between two snapshots.
 

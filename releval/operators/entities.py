@@ -226,3 +226,18 @@ def image_judgments(
         entities.where(F.col("typ") == F.lit(typ)), prop, tuple(ratings), excluded_sites
     )
     return conform_judgments(attach_rating(pairs, ratings), unquote=unquote)
+
+
+def agreed_judgments(judgments: DataFrame) -> DataFrame:
+    """One row per (searchTerm, language, result) with its rating and smallest entity
+    id; keys rated both ways are dropped."""
+    return (
+        judgments.groupBy("searchTerm", "language", "result")
+        .agg(
+            F.min("rating").alias("_lo"),
+            F.max("rating").alias("rating"),
+            F.min("searchTermExactMatchWikidataId").alias("searchTermExactMatchWikidataId"),
+        )
+        .where(F.col("_lo") == F.col("rating"))
+        .drop("_lo")
+    )
