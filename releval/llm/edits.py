@@ -1,12 +1,13 @@
 """Fingerprints under which texts that few edits apart stay alike.
 
-A random walk reads a text from its first character.  At every step it notes
-the character it is at and then stays or moves on, by a coin that depends on the
-step and on the character and is the same for all texts.  Walks on two texts
-that differ by an edit soon meet again, so that edits become differing notes: the
-edit distance turns into a Hamming distance.  A fingerprint keeps a sample of
-each walk's notes.  Texts that agree in all notes of some band are candidates,
-which the whole fingerprints then confirm.
+A text is cut into pieces of a few characters at places that its characters
+decide, so an edit changes only the pieces next to it.  A random walk reads the
+pieces from the first to the last.  At every step it notes the piece it is at and
+then stays or moves on, by a coin that depends on the step and on the piece and is
+the same for all texts.  Walks on two texts that differ by an edit soon meet
+again, so that edits become differing notes: the edit distance turns into a
+Hamming distance.  A fingerprint keeps a sample of each walk's notes.  Texts that agree in all notes of
+some band are candidates, which the whole fingerprints then confirm.
 """
 
 from __future__ import annotations
@@ -27,19 +28,19 @@ from releval.llm.texts import code_points, grouped, unpacked
 WALKS = 2
 #: Notes sampled from each walk, a byte each.
 NOTES = 64
-#: Characters after which a walk starts anew, so that long texts are read by
-#: several walks side by side.
-BLOCK = 8192
-STEPS = 2 * BLOCK
-#: A note is of so many characters from where the walk is.
-GRAM = 4
+#: Characters of a piece at most.
+PIECE = 32
+#: Steps after which the coins repeat.
+COINS = 1 << 16
 #: Bands of so many notes each, sampled from one walk's.
 BANDS, BAND_NOTES = 32, 6
 
 WITH_COPY = T.StructType().add("n_chars", T.LongType()).add("edited_sha256", T.StringType()).add("fingerprint", T.BinaryType()).add("edited_fingerprint", T.BinaryType())
 
 _RANDOM = np.random.default_rng(20)
-_COINS = _RANDOM.integers(0, 256, (WALKS, 2, STEPS)) | np.array([[1], [0]])
+_FACTORS = (_RANDOM.integers(0, 256, (COINS, WALKS, 1)) | 1).astype(np.uint8)
+_TERMS = _RANDOM.integers(0, 256, (COINS, WALKS, 1)).astype(np.uint8)
+_PLACES = _RANDOM.integers(0, 1 << 63, PIECE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BANDS = np.array([_RANDOM.choice(NOTES, BAND_NOTES, replace=False) + NOTES * (b % WALKS) for b in range(BANDS)])
 
 
@@ -60,56 +61,63 @@ def _sampled_steps() -> np.ndarray:
 _SAMPLED = _sampled_steps()
 
 
+def _pieces(points: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each piece of all texts, and where each text starts among them.
+
+    A piece starts at a character whose hash is smaller than those of its
+    neighbours.  Where none is for long, as in a run of one character, pieces have
+    ``PIECE`` characters.
+    """
+    mixed = points * np.uint32(0x9E3779B1)
+    mixed ^= mixed >> np.uint32(15)
+    mixed *= np.uint32(0x85EBCA6B)
+    cut = np.ones(len(points), bool)
+    cut[1:] &= mixed[1:] < mixed[:-1]
+    cut[:-1] &= mixed[:-1] < mixed[1:]
+    cut[starts[:-1][np.diff(starts) > 0]] = True
+    first = np.flatnonzero(cut)
+    parts = -(-np.diff(first, append=len(points)) // PIECE)
+    first = np.repeat(first, parts) + PIECE * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+    place = np.arange(len(points)) - np.repeat(first, np.diff(first, append=len(points)))
+    hashes = np.add.reduceat((points + np.uint64(1)) * _PLACES[place], first)
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(0x9E3779B97F4A7C15)
+    return hashes >> np.uint64(32), np.searchsorted(first, starts)
+
+
 def edit_fingerprints(texts: list[str]) -> np.ndarray:
     """The notes of each text, a row of ``WALKS`` * ``NOTES`` bytes for each.  Those of
     a text without characters are zero."""
     points, starts = code_points(texts)
-    lengths = np.diff(starts)
-    notes = np.zeros((len(texts), WALKS * NOTES), np.uint8)
+    notes = np.zeros((len(texts), WALKS, NOTES), np.uint8)
     if not len(points):
-        return notes
-    padded = np.concatenate([points, np.zeros(STEPS + GRAM, np.uint32)])
-    symbols = ((padded * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8)
-    # One walker for each block of each text, the longest first.
-    blocks = -(-lengths // BLOCK)
-    text_of = np.repeat(np.arange(len(texts)), blocks)
-    first_block = np.cumsum(blocks) - blocks
-    block_of = np.arange(len(text_of)) - first_block[text_of]
-    steps = np.minimum(2 * (lengths[text_of] - block_of * BLOCK), STEPS)
-    order = np.argsort(-steps, kind="stable")
-    walker = np.empty(len(order), np.int64)
-    walker[order] = np.arange(len(order))
-    begin = (starts[text_of] + block_of * BLOCK)[order]
-    walking = np.searchsorted(-steps[order], -np.arange(steps.max()), side="left")
-    some = np.flatnonzero(lengths)
-    for w in range(WALKS):
-        slots = slice(w * NOTES, (w + 1) * NOTES)
-        reached = np.stack([s[np.searchsorted(s, 2 * lengths[some]) - 1] for s in _SAMPLED[slots]], axis=1)
-        who = walker[first_block[some][:, None] + reached // STEPS].ravel()
-        when = (reached % STEPS).ravel()
-        by_step = np.argsort(when, kind="stable")
-        until = np.searchsorted(when[by_step], np.arange(len(walking) + 1))
-        at, seen = begin.copy(), np.zeros(len(when), np.int64)
-        factors, terms = _COINS[w].tolist()
-        for step, n in enumerate(walking.tolist()):
-            if until[step] < until[step + 1]:
-                noted = by_step[until[step] : until[step + 1]]
-                seen[noted] = at[who[noted]]
-            now = at[:n]
-            # The coin is the top bit of a random linear function of the character.
-            coin = symbols.take(now)
-            coin *= factors[step]
-            coin += terms[step]
-            coin >>= 7
-            now += coin
-        ends = np.repeat(starts[some + 1], NOTES)
-        seen = np.minimum(seen, ends - 1)
-        value = np.zeros(len(seen), np.uint64)
-        for i in range(GRAM):
-            value = (value + np.where(seen + i < ends, padded[seen + i], 0).astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-            value ^= value >> np.uint64(32)
-        notes[some, slots] = (value & np.uint64(255)).astype(np.uint8).reshape(-1, NOTES)
-    return notes
+        return notes.reshape(len(texts), -1)
+    pieces, starts = _pieces(points, starts)
+    # All walks on all texts go side by side, those on the longest texts first.
+    order = np.argsort(-np.diff(starts), kind="stable")[: np.count_nonzero(np.diff(starts))]
+    begin, last = starts[order], starts[order + 1] - 1
+    steps = 2 * (last + 1 - begin)
+    walking = np.searchsorted(-steps, -np.arange(steps[0]), side="left")
+    symbols = np.concatenate([pieces.astype(np.uint8), np.zeros(steps[0], np.uint8)])
+    when = np.stack([s[np.searchsorted(s, steps) - 1] for s in _SAMPLED]).reshape(WALKS, NOTES, -1)
+    by_step = np.argsort(when, axis=None, kind="stable")
+    until = np.searchsorted(when.ravel()[by_step], np.arange(len(walking) + 1)).tolist()
+    who = by_step // (NOTES * len(order)) * len(order) + by_step % len(order)
+    at, seen = np.tile(begin, (WALKS, 1)), np.empty(when.size, np.int64)
+    for step, n in enumerate(walking.tolist()):
+        if until[step] < until[step + 1]:
+            noted = slice(until[step], until[step + 1])
+            seen[by_step[noted]] = at.ravel()[who[noted]]
+        now = at[:, :n]
+        # The coin is the top bit of a random linear function of the piece.
+        coin = symbols.take(now)
+        coin *= _FACTORS[step % COINS]
+        coin += _TERMS[step % COINS]
+        coin >>= 7
+        now += coin
+    seen = np.minimum(seen.reshape(when.shape), last)
+    notes[order] = (pieces[seen] >> np.uint64(8)).astype(np.uint8).transpose(2, 0, 1)
+    return notes.reshape(len(texts), -1)
 
 
 @F.pandas_udf(T.BinaryType())

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from releval.llm.contamination import find_contained_items
-from releval.llm.edits import edit_fingerprint, group_by_edits, likeness
+from releval.llm.edits import edit_fingerprint, edit_fingerprints, group_by_edits, likeness
 from releval.llm.language import fit_languages
 from releval.llm.mixing import mix_sources, mixture_targets
 from releval.llm.quality import fit_quality, quality_statistics
@@ -64,6 +64,13 @@ def test_edit_fingerprints(docs):
     assert pair[0] == 1.0
 
 
+def test_insertions_near_the_start_of_a_long_text_change_few_notes():
+    text = prose(15_000)
+    for n in (30, 60):
+        notes = edit_fingerprints([text, text[:50] + prose(n)[:n] + text[50:]])
+        assert len(text) > 80_000 and (notes[0] == notes[1]).mean() > 0.9
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://www.a.example/x", "<p>é</p>"), (2, "http://b.a.example", "<p>é</p>"), (3, None, None), (4, "bad://[", ""), (5, "http://c.example/", "WARC/1.1\r\n\r\nx\r\n\r\n")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("captured_at", F.timestamp_seconds("page_id"))
