@@ -6,7 +6,8 @@ pieces from the first to the last.  At every step it notes the piece it is at an
 then stays or moves on, by a coin that depends on the step and on the piece and is
 the same for all texts.  Walks on two texts that differ by an edit soon meet
 again, so that edits become differing notes: the edit distance turns into a
-Hamming distance.  A fingerprint keeps a sample of each walk's notes.  Texts that agree in all notes of
+Hamming distance.  Some walks are unlucky and meet late, so there are several.  A
+fingerprint keeps a sample of each walk's notes.  Texts that agree in all notes of
 some band are candidates, which the whole fingerprints then confirm.
 """
 
@@ -25,9 +26,11 @@ from releval.llm.cells import links_within, whole_cells
 from releval.llm.components import connected_components
 from releval.llm.texts import code_points, grouped, unpacked
 
-WALKS = 2
+WALKS = 8
 #: Notes sampled from each walk, a byte each.
-NOTES = 64
+NOTES = 32
+#: The likeness is that of so many walks, those that have met soonest.
+BEST = 2
 #: Characters of a piece at most.
 PIECE = 32
 #: Steps after which the coins repeat.
@@ -154,8 +157,8 @@ def fingerprints_with_edited_copy(packed: Iterator[tuple[pd.Series, pd.Series]])
 
 
 def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The share of equal notes in the walk that has the most."""
-    return (a == b).reshape(-1, WALKS, NOTES).mean(axis=2).max(axis=1)
+    """The share of equal notes in the ``BEST`` walks that have the most."""
+    return np.sort((a == b).reshape(-1, WALKS, NOTES).mean(axis=2), axis=1)[:, -BEST:].mean(axis=1)
 
 
 def _bytes(fingerprints: pd.Series) -> np.ndarray:

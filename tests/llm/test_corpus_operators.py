@@ -64,6 +64,32 @@ def test_edit_fingerprints(docs):
     assert pair[0] == 1.0
 
 
+def edit_distance(a, b):
+    b, places = np.array(list(b)), np.arange(len(b) + 1)
+    row = places
+    for i, letter in enumerate(a, 1):
+        best = np.minimum(row[1:] + 1, row[:-1] + (b != letter))
+        row = np.minimum.accumulate(np.concatenate([[i], best]) - places) + places
+    return row[-1]
+
+
+def test_near_copies_are_grouped_as_by_edit_distances(spark):
+    """Made-up texts, each with two copies in which five words are replaced."""
+    texts = [prose(150) for _ in range(12)]
+    for text in texts[:12] * 2:
+        words = text.split()
+        for i in RNG.sample(range(len(words)), 5):
+            words[i] = prose(1)
+        texts.append(" ".join(words))
+    near = [[j for j in range(len(texts)) if edit_distance(texts[i], texts[j]) <= 0.1 * len(texts[i])] for i in range(len(texts))]
+    assert all(len(some) == 3 for some in near)
+    prints = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").select("doc_id", edit_fingerprint("text").alias("fingerprint"))
+    groups = {r["doc_id"]: r["group_id"] for r in group_by_edits(prints).collect()}
+    # Walks are random: a few copies may be missed, but no other texts are grouped.
+    assert all(groups[i] in some for i, some in enumerate(near))
+    assert sum(groups[i] == min(some) for i, some in enumerate(near)) >= 0.95 * len(texts)
+
+
 def test_insertions_near_the_start_of_a_long_text_change_few_notes():
     text = prose(15_000)
     for n in (30, 60):
