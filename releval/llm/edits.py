@@ -38,7 +38,7 @@ COINS = 1 << 16
 #: Bands of so many notes each, sampled from one walk's.
 BANDS, BAND_NOTES = 32, 6
 
-WITH_COPY = T.StructType().add("n_chars", T.LongType()).add("edited_sha256", T.StringType()).add("fingerprint", T.BinaryType()).add("edited_fingerprint", T.BinaryType())
+WITH_COPY = T.StructType().add("n_chars", T.LongType()).add("edited_sha256", T.StringType()).add("fingerprint", T.BinaryType()).add("edited_fingerprint", T.BinaryType()).add("near_edited", T.DoubleType()).add("near_next", T.DoubleType())
 
 _RANDOM = np.random.default_rng(20)
 _FACTORS = (_RANDOM.integers(0, 256, (COINS, WALKS, 1)) | 1).astype(np.uint8)
@@ -140,20 +140,30 @@ def edited_copy(text: str, other: str) -> str:
 @F.pandas_udf(WITH_COPY)
 def fingerprints_with_edited_copy(packed: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
     """The fingerprints of each text and of its ``edited_copy`` from another text, both
-    given ``packed``.  Only a group of texts is unpacked at a time."""
+    given ``packed``, and how alike the text is to the copy and to the other one.
+
+    Only a group of texts is unpacked at a time.  Where the other text is that of
+    the row below, it is not read twice.
+    """
     for texts, others in packed:
+        below = [a is not None and a == b for a, b in zip(others, [*texts[1:], None], strict=True)] if len(texts) else []
         sizes: list[int] = []
         digests: list[str] = []
 
-        def both(texts: pd.Series = texts, others: pd.Series = others, sizes: list[int] = sizes, digests: list[str] = digests) -> Iterator[str]:
-            for text, other in zip(map(unpacked, texts), map(unpacked, others), strict=True):
+        def read(rows: tuple = (texts, others, below), sizes: list[int] = sizes, digests: list[str] = digests) -> Iterator[str]:
+            for text, other, again in zip(map(unpacked, rows[0]), map(unpacked, rows[1]), rows[2], strict=True):
                 edited = edited_copy(text, other)
                 sizes.append(len(text))
                 digests.append(hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest())
-                yield from (text, edited)
+                yield from (text, edited) if again else (text, edited, other)
 
-        prints = [row.tobytes() for group in grouped(both()) for row in edit_fingerprints(group)]
-        yield pd.DataFrame({"n_chars": sizes, "edited_sha256": digests, "fingerprint": prints[::2], "edited_fingerprint": prints[1::2]})
+        prints = np.concatenate([np.zeros((0, WALKS * NOTES), np.uint8), *map(edit_fingerprints, grouped(read()))])
+        # The other text's comes third, be it as that of the row below.
+        read_for = np.array([2 if again else 3 for again in below], np.int64)
+        at = np.cumsum(read_for) - read_for
+        own, edited, other = prints[at], prints[at + 1], prints[at + 2]
+        made = {"n_chars": sizes, "edited_sha256": digests, "fingerprint": [row.tobytes() for row in own], "edited_fingerprint": [row.tobytes() for row in edited]}
+        yield pd.DataFrame(made | {"near_edited": _alike(own, edited), "near_next": _alike(own, other)})
 
 
 def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -179,11 +189,11 @@ def _band_keys(fingerprints: pd.Series) -> pd.Series:
 
 
 def group_by_edits(fingerprints: DataFrame, key: str = "doc_id", fingerprint: str = "fingerprint", least: float = 0.8) -> DataFrame:
-    """The ``key`` and ``group_id`` of each row: the smallest key that can be reached
-    over fingerprints that are at least ``least`` alike.
+    """All rows with their ``group_id``: the smallest ``key`` that can be reached over
+    fingerprints that are at least ``least`` alike.
 
-    Equal fingerprints are compared once.  A null key is never the smallest, unless
-    a group has no other.
+    Equal fingerprints are compared once.  Keys may be null or repeated; a null key is
+    never the smallest, unless a group has no other.
     """
     rows = fingerprints.select(F.col(f"`{key}`").alias("key"), F.col(f"`{fingerprint}`").alias("fingerprint"))
     distinct = rows.groupBy(F.xxhash64("fingerprint").alias("node"), "fingerprint").agg(F.min("key").alias("least")).checkpoint()
@@ -205,4 +215,4 @@ def group_by_edits(fingerprints: DataFrame, key: str = "doc_id", fingerprint: st
     links = members.repartition("cell").sortWithinPartitions("cell").mapInPandas(linked, "a long, b long")
     rooted = distinct.select("node", "least").join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("group_id")), "root").select("node", "group_id")
-    return rows.select("key", F.xxhash64("fingerprint").alias("node")).join(groups, "node").select(F.col("key").alias(key), "group_id")
+    return fingerprints.join(groups, F.xxhash64(F.col(f"`{fingerprint}`")) == groups["node"]).select(*(fingerprints[f"`{c}`"] for c in fingerprints.columns), "group_id")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from releval.llm.contamination import find_contained_items
-from releval.llm.edits import fingerprints_with_edited_copy, group_by_edits, likeness
+from releval.llm.edits import fingerprints_with_edited_copy, group_by_edits
 from releval.llm.folds import fold
 from releval.llm.language import fit_languages
 from releval.llm.mixing import mix_sources
@@ -42,7 +42,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_next(docs: DataFrame) -> DataFrame:
     """Documents with the ``next_id`` and ``next_text`` of the document with the next
-    larger id; after the last comes the first.
+    larger id; after the last comes the first.  Of documents with one id, each is
+    followed by another of them or by the next id's; those without an id come before
+    all others.
 
     Ids are cut into ranges that start at an id of the table.  A range also gets
     the document that starts the one after it, so each is ordered by itself.
@@ -55,7 +57,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     before = F.pmod(F.col("place") - 1, F.lit(max(len(starts), 1)))
     docs = docs.select("doc_id", "text", place.alias("place"))
     heads = docs.where(F.col("doc_id").isin(starts)).select("doc_id", "text", before.alias("place"), F.lit(True).alias("head"))
-    ordered = Window.partitionBy("place").orderBy("head", "doc_id")
+    ordered = Window.partitionBy("place").orderBy("head", "doc_id", "text")
     rows = docs.withColumn("head", F.lit(False)).unionByName(heads)
     return rows.select("*", F.lead("doc_id").over(ordered).alias("next_id"), F.lead("text").over(ordered).alias("next_text")).where("not head").drop("place", "head")
 
@@ -65,16 +67,10 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     replaced by the start of the next document, and how alike they are.  Also the
     group of documents that few edits connect."""
     docs = with_next(read_table(spark, data_dir, "documents").select("doc_id", packed(F.coalesce("text", F.lit(""))).alias("text")))
-    prints = docs.select("doc_id", "next_id", fingerprints_with_edited_copy("text", "next_text").alias("made")).select("doc_id", "next_id", "made.*").checkpoint()
-    following = prints.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    return (
-        prints.join(following, "next_id")
-        .join(group_by_edits(prints), "doc_id")
-        .select(
-            "doc_id", "n_chars", "edited_sha256", F.lower(F.hex("fingerprint")).alias("fingerprint"), F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"),
-            likeness("fingerprint", "edited_fingerprint").alias("near_edited"), likeness("fingerprint", "next_fingerprint").alias("near_next"), "group_id",
-        )
-    )
+    prints = docs.select("doc_id", fingerprints_with_edited_copy("text", "next_text").alias("made")).select("doc_id", "made.*").checkpoint()
+    return group_by_edits(prints).select(
+        "doc_id", "n_chars", "edited_sha256", F.lower(F.hex("fingerprint")).alias("fingerprint"), F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"), "near_edited", "near_next", "group_id"
+    )
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from releval.llm.edits import edit_fingerprint, edit_fingerprints, group_by_edit
 from releval.llm.language import fit_languages
 from releval.llm.mixing import mix_sources, mixture_targets
 from releval.llm.quality import fit_quality, quality_statistics
+from releval.llm.queries import document_fingerprints
 from releval.llm.simhash import group_near_duplicates, simhash
 from releval.llm.toxicity import fit_toxicity, maximal_segments
 from releval.llm.warc import merge_runs, read_index, write_archives
@@ -97,6 +98,14 @@ def test_insertions_near_the_start_of_a_long_text_change_few_notes():
         assert len(text) > 80_000 and (notes[0] == notes[1]).mean() > 0.9
 
 
+def test_fingerprints_of_documents_without_an_id_or_with_the_same(spark):
+    texts = [(None, prose(50)), (1, prose(60)), (1, prose(70)), (2, prose(80)), (None, prose(90))]
+    path = new_output_dir(spark, "test-documents")
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{path}/documents.parquet")
+    rows = document_fingerprints(spark, path).collect()
+    assert sorted((r["doc_id"] or 0, r["n_chars"], r["group_id"] or 0) for r in rows) == sorted((i or 0, len(t), i or 0) for i, t in texts)
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://www.a.example/x", "<p>é</p>"), (2, "http://b.a.example", "<p>é</p>"), (3, None, None), (4, "bad://[", ""), (5, "http://c.example/", "WARC/1.1\r\n\r\nx\r\n\r\n")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("captured_at", F.timestamp_seconds("page_id"))
