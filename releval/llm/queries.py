@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from releval.llm.collocations import mine_collocations
 from releval.llm.contamination import find_contained_items
 from releval.llm.edits import fingerprints_with_edited_copy, group_by_edits
 from releval.llm.folds import fold
 from releval.llm.language import fit_languages
+from releval.llm.language_model import score_texts
 from releval.llm.mixing import mix_sources
 from releval.llm.quality import QualityModel, fit_quality, quality_statistics
 from releval.llm.repeats import remove_repeated_passages
@@ -152,3 +154,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     write_archives(pages, path)
     index = read_index(spark, path)
     return index.select(F.col("capture_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collocations of each language of the documents."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is by a language model of nine tenths of them."""
+    held_out = fold(F.col("doc_id"), 10) == 0
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    return score_texts(docs, teaches=~F.col("held_out"))
