@@ -73,46 +73,52 @@ def contexts(grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return before
 
 
+def bit_places(grams: np.ndarray, power: int, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The block of each n-gram with a power, of so many, and its bits in it."""
+    h = joined(grams, np.uint64(power))
+    bits = np.zeros(len(h), np.uint64)
+    for i in range(SET_BITS):
+        bits |= np.uint64(1) << ((h >> np.uint64(6 * i)) & np.uint64(63))
+    return ((h >> np.uint64(32)) % np.uint64(blocks)).astype(np.int64), bits
+
+
+def filter_blocks(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A filter with the quantised counts of these n-grams."""
+    powers = np.searchsorted(POWERS, counts, side="right")
+    blocks = np.zeros(-(-int(powers.sum()) * BITS // 64) + 1, np.uint64)
+    for power in range(1, powers.max(initial=0) + 1):
+        at, bits = bit_places(grams[powers >= power], power, len(blocks))
+        np.bitwise_or.at(blocks, at, bits)
+    return blocks
+
+
+def powers_in(blocks: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """The power of each n-gram's count in a filter, 0 for those that it lacks."""
+    found, rest = np.zeros(len(grams), np.uint8), np.arange(len(grams))
+    for power in range(1, len(MEANS)):
+        at, bits = bit_places(grams[rest], power, len(blocks))
+        rest = rest[blocks[at] & bits == bits]
+        if not len(rest):
+            break
+        found[rest] = power
+    return found
+
+
 @dataclass(frozen=True)
 class CountFilter:
-    """The quantised counts of n-grams: ``blocks`` has the filter's segments in a row,
-    and ``starts`` where each begins.  A segment has an n-gram's bits in one block."""
-
-    blocks: np.ndarray
-    starts: np.ndarray
-
-    @staticmethod
-    def places(grams: np.ndarray, power: int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The block within its segment, and the bits there, of each n-gram with a power."""
-        h = joined(grams, np.uint64(power))
-        bits = np.zeros(len(h), np.uint64)
-        for i in range(SET_BITS):
-            bits |= np.uint64(1) << ((h >> np.uint64(6 * i)) & np.uint64(63))
-        return ((h >> np.uint64(32)) % sizes.astype(np.uint64)).astype(np.int64), bits
-
-    @staticmethod
-    def segment(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The blocks of a segment that holds these n-grams."""
-        powers = np.searchsorted(POWERS, counts, side="right")
-        blocks = np.zeros(-(-int(powers.sum()) * BITS // 64) + 1, np.uint64)
-        for power in range(1, powers.max(initial=0) + 1):
-            held = grams[powers >= power]
-            at, bits = CountFilter.places(held, power, np.full(len(held), len(blocks)))
-            np.bitwise_or.at(blocks, at, bits)
-        return blocks
+    """A filter in ``n`` segments, of which the workers have been sent those in ``sent``."""
+
+    n: int
+    sent: dict[int, Broadcast]
 
     def powers(self, grams: np.ndarray) -> np.ndarray:
-        """The power of each n-gram's count, 0 where this part of the filter lacks it."""
-        found = np.zeros(len(grams), np.uint8)
-        segment = segment_of(grams, len(self.starts) - 1)
-        sizes = np.diff(self.starts)[segment]
-        rest = np.flatnonzero(sizes)
-        for power in range(1, len(MEANS)):
-            at, bits = self.places(grams[rest], power, sizes[rest])
-            rest = rest[self.blocks[self.starts[segment[rest]] + at] & bits == bits]
-            if not len(rest):
-                break
-            found[rest] = power
+        """The power of each n-gram's count, 0 where the sent segments lack it."""
+        found, segment = np.zeros(len(grams), np.uint8), segment_of(grams, self.n)
+        order = np.argsort(segment, kind="stable")
+        bounds = np.searchsorted(segment[order], np.arange(self.n + 1))
+        for i, blocks in self.sent.items():
+            mine = order[bounds[i] : bounds[i + 1]]
+            found[mine] = powers_in(np.frombuffer(blocks.value, np.uint64), grams[mine])
         return found
 
 
@@ -150,23 +156,14 @@ def count_ngrams(texts: DataFrame, order: int, segments: int) -> DataFrame:
         for segment, found in sums.items():
             grams, times, length = found.take()
             word = length == 1
-            blocks = CountFilter.segment(grams, times).tobytes()
+            blocks = filter_blocks(grams, times).tobytes()
             yield pd.DataFrame({"segment": [segment], "blocks": [blocks], "words": [grams[word].view(np.int64)], "counts": [times[word]]})
 
     counts = texts.mapInPandas(counted, "segment long, gram long, times long, length byte").repartition(segments, "segment")
     return counts.mapInPandas(built, "segment long, blocks binary, words array<long>, counts array<long>")
 
 
-def _filter_part(segments: DataFrame, n: int, part: Column) -> CountFilter:
-    blocks, sizes = [], np.zeros(n, np.int64)
-    rows = segments.where(part).select("segment", "blocks").orderBy("segment")
-    for row in rows.toLocalIterator():
-        blocks.append(np.frombuffer(row["blocks"], np.uint64))
-        sizes[row["segment"]] = len(blocks[-1])
-    return CountFilter(np.concatenate(blocks or [np.zeros(0, np.uint64)]), np.concatenate([[0], np.cumsum(sizes)]))
-
-
-def _raised_powers(text: Column, known: Column, part: Broadcast, order: int) -> Column:
+def _raised_powers(text: Column, known: Column, part: CountFilter, order: int) -> Column:
     """``known``, the powers from earlier parts of the filter, with those of this part."""
 
     @F.pandas_udf(T.BinaryType())
@@ -178,7 +175,7 @@ def _raised_powers(text: Column, known: Column, part: Broadcast, order: int) ->
             for i, some in enumerate(grams):
                 # Many n-grams of a group are repeated; each is looked up once.
                 distinct, back = np.unique(some, return_inverse=True)
-                powers[:, i] = part.value.powers(distinct)[back]
+                powers[:, i] = part.powers(distinct)[back]
             for a, b in zip(starts, [*starts[1:], len(powers)], strict=True):
                 before = known.iloc[len(found)]
                 if before is not None:
@@ -195,7 +192,9 @@ def _with_powers(texts: DataFrame, segments: DataFrame, n: int, order: int, part
     parts = -(-total // part_bytes) or 1
     texts = texts.withColumn("powers", F.lit(None).cast("binary"))
     for part in range(parts):
-        sent = texts.sparkSession.sparkContext.broadcast(_filter_part(segments, n, F.col("segment") % parts == part))
+        # The driver holds one segment at a time.
+        rows = segments.where(F.col("segment") % parts == part).select("segment", "blocks").toLocalIterator()
+        sent = CountFilter(n, {row["segment"]: texts.sparkSession.sparkContext.broadcast(bytes(row["blocks"])) for row in rows})
         texts = texts.withColumn("powers", _raised_powers(F.col("text"), F.col("powers"), sent, order))
         if part < parts - 1:
             texts = texts.checkpoint()
@@ -213,8 +212,8 @@ def _word_counts(words: DataFrame, most: int) -> tuple[Column, tuple[np.ndarray,
             break
         least = row["power"]
     common = power >= least
-    rows = words.where(common).toPandas().sort_values("word")
-    return common, (rows["word"].to_numpy(np.int64), rows["times"].to_numpy(np.int64))
+    rows = words.where(common).toArrow().sort_by("word")
+    return common, (rows["word"].to_numpy(), rows["times"].to_numpy())
 
 
 def _known_words(text: Column, common: Broadcast) -> Column:

@@ -50,17 +50,15 @@ def test_exact_columns_and_better_scores(spark):
     assert sum(r["score"] for r in new) > 0.8 * sum(r["base_score"] for r in new)
 
 
-def test_filter_returns_every_count(monkeypatch):
+def test_filter_returns_every_count():
     random = np.random.default_rng(1)
-    monkeypatch.setattr(lm, "segment_of", lambda grams, segments: np.zeros(len(grams), np.int64))
     grams = random.integers(0, 2**63, 50_000).astype(np.uint64)
     counts = np.floor(random.pareto(0.7, 50_000) + 1).clip(max=2**40).astype(np.int64)
-    blocks = lm.CountFilter.segment(grams, counts)
-    found = lm.CountFilter(blocks, np.array([0, len(blocks)]))
+    blocks = lm.filter_blocks(grams, counts)
     powers = np.floor(np.log2(counts)) + 1
-    assert (found.powers(grams) >= powers).all()
-    assert (found.powers(grams) > powers).mean() < 0.02
-    assert (found.powers(random.integers(0, 2**63, 50_000).astype(np.uint64)) > 0).mean() < 0.02
+    assert (lm.powers_in(blocks, grams) >= powers).all()
+    assert (lm.powers_in(blocks, grams) > powers).mean() < 0.02
+    assert (lm.powers_in(blocks, random.integers(0, 2**63, 50_000).astype(np.uint64)) > 0).mean() < 0.02
 
 
 def test_nothing_to_learn_from_and_no_texts(spark):
