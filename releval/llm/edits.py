@@ -76,7 +76,11 @@ def _pieces(points: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndar
     mixed *= np.uint32(0x85EBCA6B)
     cut = np.ones(len(points), bool)
     cut[1:] &= mixed[1:] < mixed[:-1]
-    cut[:-1] &= mixed[:-1] < mixed[1:]
+    # The last character of a text has no neighbour after it.
+    ends = starts[1:] - 1
+    falls = mixed[:-1] < mixed[1:]
+    falls[ends[(ends >= 0) & (ends < len(falls))]] = True
+    cut[:-1] &= falls
     cut[starts[:-1][np.diff(starts) > 0]] = True
     first = np.flatnonzero(cut)
     parts = -(-np.diff(first, append=len(points)) // PIECE)

@@ -147,9 +147,11 @@ def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages written to WARC files and read back through the files' index.
 
-    Pages have no capture time, so their ids stand for it, in seconds.
+    Pages have no capture time, so their ids stand for it, in seconds; those too large
+    for a time have none.
     """
-    pages = read_table(spark, data_dir, "pages").withColumn("captured_at", F.timestamp_seconds("page_id"))
+    seconds = F.when(F.col("page_id").between(0, 10**12), F.col("page_id"))
+    pages = read_table(spark, data_dir, "pages").withColumn("captured_at", F.timestamp_seconds(seconds))
     path = new_output_dir(spark, "archives")
     write_archives(pages, path)
     index = read_index(spark, path)

@@ -13,7 +13,7 @@ from releval.llm.edits import edit_fingerprint, edit_fingerprints, group_by_edit
 from releval.llm.language import fit_languages
 from releval.llm.mixing import mix_sources, mixture_targets
 from releval.llm.quality import fit_quality, quality_statistics
-from releval.llm.queries import document_fingerprints
+from releval.llm.queries import archived_pages, document_fingerprints
 from releval.llm.simhash import group_near_duplicates, simhash
 from releval.llm.toxicity import fit_toxicity, maximal_segments
 from releval.llm.warc import merge_runs, read_index, write_archives
@@ -65,6 +65,16 @@ def test_edit_fingerprints(docs):
     assert pair[0] == 1.0
 
 
+def test_edit_fingerprint_depends_on_the_text_alone():
+    draw = random.Random(11)
+    texts = ["".join(draw.choices("abcdefgh \né😀", k=draw.choice([0, 1, 2, 3, 17, 60, 400]))) for _ in range(120)]
+    alone = [edit_fingerprints([t])[0].tobytes() for t in texts]
+    for _ in range(5):
+        order = draw.sample(range(len(texts)), len(texts))
+        together = edit_fingerprints([texts[i] for i in order])
+        assert [row.tobytes() for row in together] == [alone[i] for i in order]
+
+
 def edit_distance(a, b):
     b, places = np.array(list(b)), np.arange(len(b) + 1)
     row = places
@@ -165,3 +175,10 @@ def test_classifiers_on_held_out_texts(spark):
             assert (good > 0.5, rude > 0.5, told) == (label == 1, label == 1, lang)
     empty = fit_quality(learned.limit(0))
     assert np.allclose(empty.values, 0.5) and fit_languages(learned.limit(0)).languages == ()
+
+
+def test_pages_with_huge_ids_are_archived(spark, tmp_path):
+    pages = [(2**62, "http://a.example/", "x"), (5, "http://a.example/", "x"), (7, None, None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r["page_id"]: (r["payload_bytes"], r["record_type"], r["refers_to"]) for r in archived_pages(spark, str(tmp_path)).collect()}
+    assert found == {2**62: (1, "revisit", 5), 5: (1, "response", None), 7: (0, "response", None)}
