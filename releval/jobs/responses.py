@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from releval.operators import requests as rq
 from releval.operators import responses as rs
 from releval.operators.ids import assign_row_ids
+from releval.operators import terms as tm
+from releval.operators.blocklist import blocklist_words
+from releval.plans import calls
 from releval.plans import candidates as cand
 from releval.session import new_output_dir
 from releval.sources.csv import read_candidates_csv, write_candidates_csv
-from releval.sources.tables import read_blocklist, scan_search_requests, scan_search_responses
+from releval.sources.tables import read_blocklist, read_table, scan_search_requests, scan_search_responses
 
 K, TOP, SEED = rs.K, rs.TOP, rs.SEED
 
@@ -144,3 +147,15 @@ def response_outcome_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("n_calls") >= 2)
         .withColumn("changed", F.col("first_status") != F.col("latest_status"))
     )
+
+
+def fetch_search_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status and body of one search call for every sampled (term, language).
+
+    The calls are made as on the live service, but a recording of it answers them.
+    Calls that it lacks have neither status nor body.
+    """
+    stats = tm.term_stats(rq.search_queries(scan_search_requests(spark, data_dir)))
+    sample = cand.sample_search_queries(stats, blocklist_words(read_blocklist(spark, data_dir)), seed=SEED).checkpoint()
+    recording = calls.recorded_transport(read_table(spark, data_dir, "service_answers"), rs.build_search_params(sample, top=TOP))
+    return calls.fetch_search_responses(sample, recording, top=TOP).select("term", "language", "draw_rank", "http_status", "body")

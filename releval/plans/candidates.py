@@ -5,20 +5,15 @@ terms -> blocklist (after sampling, without refill) -> one language per term
 -> one search call per (term, language) -> usable answers numbered in draw
 order -> k hits sampled per answer -> candidates sorted by search and score.
 
-Answers are stored (checkpointed) before they are read again, so retries and
-later actions never repeat a call or see a different answer.
+Answers are stored before they are read again, so retries and later actions
+never repeat a stored call or see a different answer.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from releval.operators import blocklist as bl
 from releval.operators import requests as rq
@@ -28,42 +23,6 @@ from releval.operators import terms as tm
 from releval.session import ensure_checkpoint_dir
 from releval.sources import schemas
 
-# Functions of this module run in Python workers; ship them by value so the
-# executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-Transport = Callable[[dict], tuple]
-
-
-class HttpTransport:
-    """GET ``endpoint`` with the call's parameters; returns (status, body).
-
-    One instance is shipped to each partition.  A connection error or
-    timeout gives (None, None), which classifies as an HTTP error.
-    """
-
-    def __init__(self, endpoint: str, timeout: float = 30.0):
-        self.endpoint = endpoint
-        self.timeout = timeout
-
-    def __call__(self, params: dict) -> tuple:
-        import http.client
-        import urllib.error
-        import urllib.parse
-        import urllib.request
-
-        url = self.endpoint + "?" + urllib.parse.urlencode(
-            {k: v for k, v in params.items() if v is not None}
-        )
-        try:
-            with urllib.request.urlopen(url, timeout=self.timeout) as r:
-                return r.status, r.read().decode("utf-8", errors="replace")
-        except urllib.error.HTTPError as e:
-            return e.code, e.read().decode("utf-8", errors="replace")
-        except (OSError, http.client.HTTPException):
-            return None, None
-
-
 def sample_search_queries(
     stats: DataFrame, words: DataFrame, n: int = sp.N_SAMPLES, seed: int = sp.SEED
 ) -> DataFrame:
@@ -74,39 +33,6 @@ def sample_search_queries(
     return sp.pick_language(kept, seed=seed).select("term", "freq", "language", "draw_rank")
 
 
-def fetch_search_responses(
-    queries: DataFrame, transport: Transport, top: int = rs.TOP, num_partitions: int = 1
-) -> DataFrame:
-    """Call the search service once per (term, language) row and add
-    ``http_status`` and ``body``; the answers are checkpointed before they
-    are returned.  ``num_partitions`` bounds the calls in flight (1 keeps the
-    service's load sequential)."""
-    with_params = rs.build_search_params(queries, top=top)
-    out_schema = T.StructType(
-        queries.schema.fields + [T.StructField("http_status", T.IntegerType()), T.StructField("body", T.StringType())]
-    )
-    cols = queries.columns
-
-    def ask(params: dict) -> tuple:
-        try:
-            return transport(params)
-        except OSError:
-            # No answer from the network: classified as an HTTP error.
-            return None, None
-
-    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            answers = [ask(dict(p)) for p in pdf["params"]]
-            out = pdf[cols].copy()
-            out["http_status"] = pd.array([a[0] for a in answers], dtype="Int32")
-            out["body"] = [a[1] for a in answers]
-            yield out
-
-    ensure_checkpoint_dir(queries.sparkSession)
-    fetched = with_params.repartition(num_partitions).mapInPandas(call, out_schema)
-    return fetched.checkpoint(eager=True)
-
-
 def replay_search_responses(queries: DataFrame, responses: DataFrame) -> DataFrame:
     """Answer (term, language) rows from recorded calls instead of the live
     service: the latest recorded answer with exactly equal term and language,
@@ -152,7 +78,7 @@ def search_candidates(
 ) -> DataFrame:
     """Candidates (search_id, term, language, result, score) from the raw
     log.  ``answer`` adds http_status and body to the sampled queries: a
-    live ``fetch_search_responses`` or a replay of recorded calls."""
+    live ``calls.fetch_search_responses`` or a replay of recorded calls."""
     stats = tm.term_stats(rq.search_queries(requests))
     ensure_checkpoint_dir(requests.sparkSession)
     # The sample (at most n rows) is stored once, so the log is aggregated

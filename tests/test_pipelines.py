@@ -12,6 +12,7 @@ from releval.operators import responses as rs
 from releval.plans import candidates as cand
 from releval.plans import judgments as pj
 from releval.plans import labeling as plan
+from releval.plans.calls import fetch_search_responses
 from releval.sources import schemas
 from releval.sources.csv import read_candidates_csv, write_candidates_csv
 from releval.sources.jdbc import DERBY_PROPERTIES, embedded_derby_url, read_jdbc_table, replace_jdbc_table
@@ -46,7 +47,7 @@ def test_live_fetch_path_with_stub_transport(spark):
         [("apple", 5, "en", 1), ("banana", 4, "de", 2), ("cherry", 3, "fr", 3), ("avocado", 2, "en", 4)],
         "term string, freq bigint, language string, draw_rank int",
     )
-    answered = cand.fetch_search_responses(queries, StubTransport(), num_partitions=2)
+    answered = fetch_search_responses(queries, StubTransport(), num_partitions=2)
     got = {r.term: (r.http_status, r.body is not None) for r in answered.collect()}
     assert got == {"apple": (200, True), "banana": (503, True), "cherry": (None, False), "avocado": (200, True)}
     out = cand.candidates_from_answers(answered).collect()
@@ -60,7 +61,7 @@ def test_pipeline_with_failed_searches_only_keeps_schema(spark):
     d = data_dir("sf0.001")
     empty = cand.search_candidates(
         scan_search_requests(spark, d), read_blocklist(spark, d),
-        answer=lambda q: cand.fetch_search_responses(q, lambda p: (500, ""), num_partitions=1),
+        answer=lambda q: fetch_search_responses(q, lambda p: (500, ""), num_partitions=1),
     )
     assert empty.count() == 0
     assert empty.schema.simpleString() == schemas.CANDIDATES.simpleString()
@@ -160,5 +161,5 @@ def test_a_transport_that_raises_gives_no_status(spark):
         raise ConnectionError("made up for the test")
 
     q = spark.createDataFrame([("apple", 1, "en", 1)], "term string, freq bigint, language string, draw_rank int")
-    answered = cand.fetch_search_responses(q, broken).collect()
+    answered = fetch_search_responses(q, broken).collect()
     assert [(r.http_status, r.body) for r in answered] == [(None, None)]
