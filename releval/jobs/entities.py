@@ -166,3 +166,9 @@ def judgments_all_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     run completes the set without duplicates."""
     entities = scan_entity_snapshot(spark, data_dir, typ="item")
     return plan.judgments_all_snapshots(spark, entities, new_output_dir(spark, "judgments_by_snapshot"))
+
+
+def judgment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each judgment with the first and last snapshot of every period in which it held."""
+    history = plan.judgment_history(scan_entity_snapshot(spark, data_dir))
+    return history.select("searchTermExactMatchWikidataId", "searchTerm", "language", "result", "rating", "first_snapshot", "last_snapshot")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from releval.operators import evaluation as ev
 from releval.operators import responses as rs
+from releval.session import ensure_checkpoint_dir
 from releval.sources.tables import read_labeling_rows, read_table, scan_search_responses
 
 
@@ -26,3 +27,12 @@ def synonyms_search_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     many of them people rated good or bad."""
     classified = rs.classify_responses(ev.synonym_calls(read_table(spark, data_dir, "service_answers")))
     return ev.compare_synonyms(classified.withColumn("titles", ev.result_titles(classified)), _opinions(spark, data_dir))
+
+
+def synonyms_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean precision with and without the service's synonyms, per language and overall, with
+    an interval for the difference."""
+    classified = rs.classify_responses(ev.synonym_calls(read_table(spark, data_dir, "service_answers")))
+    searches = ev.search_precision(classified.withColumn("titles", ev.result_titles(classified)), _opinions(spark, data_dir))
+    ensure_checkpoint_dir(spark)
+    return ev.mean_difference(searches.checkpoint())

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from releval.operators import blocklist as bl
 from releval.operators import requests as rq
 from releval.operators import sampling as sp
 from releval.operators import terms as tm
 from releval.operators.responses import build_search_params
+from releval.operators.spelling import spelling_groups
+from releval.plans.samples import SAMPLES, sample_periods, store_daily_samples
+from releval.session import new_output_dir
 from releval.sources.tables import read_blocklist, scan_search_requests
 
 N = sp.N_SAMPLES
@@ -74,3 +78,17 @@ def head_tail_term_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sp.head_tail_sample(_stats(spark, data_dir), n=N, threshold=50, seed=SEED).select(
         "term", "freq", "stratum", "draw_rank"
     )
+
+
+def term_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms that differ by one typing error, under their most frequent spelling."""
+    return spelling_groups(tm.term_frequencies(rq.search_queries(scan_search_requests(spark, data_dir))))
+
+
+def weekly_term_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A traffic-weighted sample of terms for each week, from stored daily samples."""
+    path = new_output_dir(spark, "daily_term_samples")
+    store_daily_samples(rq.search_queries(scan_search_requests(spark, data_dir), keep=["request_id", "dt"]), path, N, SEED)
+    days = spark.read.schema(SAMPLES).parquet(path)
+    week = F.to_date(F.date_trunc("week", "day"))
+    return sample_periods(days, week, N).withColumnRenamed("period", "week")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -91,3 +92,50 @@ def compare_synonyms(calls: DataFrame, opinions: DataFrame) -> DataFrame:
         F.count_if(gained & good).alias("gained_good"), F.count_if(gained & bad).alias("gained_bad"),
         F.count_if(~gained & good).alias("lost_good"), F.count_if(~gained & bad).alias("lost_bad"),
     )
+
+
+def search_precision(calls: DataFrame, opinions: DataFrame) -> DataFrame:
+    """(term, language, precision_with, precision_without) of every search whose latest calls
+    with and without synonyms both have results with an opinion.
+
+    ``calls`` has ``titles`` for usable answers, as for ``compare_synonyms``.
+    """
+    latest = calls.groupBy("term", "language", "synonyms").agg(F.max_by("titles", "answer_id").alias("titles"))
+    results = latest.select("term", "language", "synonyms", F.explode(F.array_distinct("titles")).alias("result")).join(opinions, KEY)
+    good = (F.col("opinion") == 1).cast("int")
+    both = results.groupBy("term", "language").agg(
+        F.avg(F.when(F.col("synonyms"), good)).alias("precision_with"), F.avg(F.when(~F.col("synonyms"), good)).alias("precision_without")
+    )
+    return both.dropna(subset=["precision_with", "precision_without"])
+
+
+#: The chances that a row is drawn at most 0, 1, 2, ... times when as many rows are drawn as
+#: there are: the Poisson distribution with mean 1.
+DRAWN_AT_MOST = [math.exp(-1) * sum(1 / math.factorial(i) for i in range(k + 1)) for k in range(12)]
+
+
+def mean_difference(searches: DataFrame, resamples: int = 2000, fewest: int = 20, chance: float = 0.05) -> DataFrame:
+    """Mean precision with and without synonyms, for each language and for all searches, with
+    the interval (low, high) that holds the mean difference when searches are drawn
+    anew, but for ``chance``.  Groups of fewer than ``fewest`` searches have none.
+
+    Each search counts in each resample as often as a hash of it and of the resample says,
+    so all resamples are made in one pass, and reruns agree.
+    """
+    uniform = F.shiftrightunsigned(F.xxhash64("term", "language", "resample"), 11) / F.lit(float(2**53))
+    times = F.size(F.filter(F.lit(DRAWN_AT_MOST), lambda p: p <= F.col("uniform")))
+    drawn = searches.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples)))).withColumn("uniform", uniform).withColumn("times", times)
+    difference = F.col("precision_with") - F.col("precision_without")
+    sums = drawn.groupBy("language", "resample").agg(F.sum("times").alias("times"), F.sum(F.col("times") * difference).alias("sum"))
+    means = searches.groupBy("language").agg(F.count("*").alias("n"), F.sum("precision_with").alias("with"), F.sum("precision_without").alias("without"))
+    found = []
+    for scope, language in (("language", F.col("language")), ("all", F.lit(""))):
+        group = means.groupBy(language.alias("language")).agg(
+            F.sum("n").alias("n_searches"), (F.sum("with") / F.sum("n")).alias("precision_with"), (F.sum("without") / F.sum("n")).alias("precision_without")
+        )
+        resampled = sums.groupBy(language.alias("language"), "resample").agg(F.try_divide(F.sum("sum"), F.sum("times")).alias("mean"))
+        ends = resampled.groupBy("language").agg(F.percentile("mean", F.lit([chance / 2, 1 - chance / 2])).alias("ends"))
+        enough = F.col("n_searches") >= fewest
+        low, high = (F.when(enough, F.get("ends", F.lit(i))).alias(name) for i, name in enumerate(("low", "high")))
+        found.append(group.join(ends, "language").select(F.lit(scope).alias("scope"), "language", "n_searches", "precision_with", "precision_without", low, high))
+    return found[0].unionByName(found[1])
