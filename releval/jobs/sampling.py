@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from releval.jobs.responses import candidates_from_responses
 from releval.operators import blocklist as bl
 from releval.operators import requests as rq
 from releval.operators import sampling as sp
 from releval.operators import terms as tm
+from releval.operators.content import learn_content_filter
 from releval.operators.responses import build_search_params
 from releval.operators.spelling import spelling_groups
 from releval.plans.samples import SAMPLES, sample_periods, store_daily_samples
 from releval.session import new_output_dir
-from releval.sources.tables import read_blocklist, scan_search_requests
+from releval.sources.tables import read_blocklist, read_table, scan_search_requests
 
 N = sp.N_SAMPLES
 SEED = sp.SEED
@@ -92,3 +94,12 @@ def weekly_term_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     days = spark.read.schema(SAMPLES).parquet(path)
     week = F.to_date(F.date_trunc("week", "day"))
     return sample_periods(days, week, N).withColumnRenamed("period", "week")
+
+
+def learned_content_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sampled search terms and the result images that a filter learned from people's
+    labels does not find to be unwanted, each with the chance that it is."""
+    content = learn_content_filter(read_table(spark, data_dir, "content_labels"))
+    terms = sampled_search_queries(spark, data_dir).select(F.lit("term").alias("kind"), F.col("term").alias("text"))
+    images = candidates_from_responses(spark, data_dir).select(F.lit("image").alias("kind"), F.col("result").alias("text")).distinct()
+    return content.keep_wanted(terms.unionByName(images), "text")

@@ -63,3 +63,13 @@ def spelling_groups(stats: DataFrame, shortest: int = SHORTEST) -> DataFrame:
         ways = ways.drop("moved")
     spelled = stats.join(ways, "term", "left").select("term", "freq", F.coalesce("better", "term").alias("spelling"))
     return spelled.join(spelled.groupBy("spelling").agg(F.sum("freq").alias("group_freq")), "spelling").select("term", "freq", "spelling", "group_freq")
+
+
+def merge_spellings(stats: DataFrame, shortest: int = SHORTEST) -> DataFrame:
+    """Term statistics (term, freq, langs) with one row for each group of spellings, so that a
+    sample drawn from them has no search twice.  Frequencies add up, and so do languages."""
+    ensure_checkpoint_dir(stats.sparkSession)
+    stats = stats.checkpoint()
+    spelled = stats.join(spelling_groups(stats, shortest).select("term", "spelling"), "term")
+    merged = spelled.select("spelling", F.explode_outer("langs").alias("lang")).groupBy("spelling").agg(F.array_sort(F.collect_set("lang")).alias("langs"))
+    return spelled.groupBy("spelling").agg(F.sum("freq").alias("freq")).join(merged, "spelling").select(F.col("spelling").alias("term"), "freq", "langs")

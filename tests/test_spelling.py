@@ -5,7 +5,7 @@ import random
 import pytest
 
 from releval.jobs import sampling as jobs
-from releval.operators.spelling import spelling_groups
+from releval.operators.spelling import merge_spellings, spelling_groups
 from releval.operators.terms import term_frequencies
 from releval.operators.requests import search_queries
 from releval.sources.tables import scan_search_requests
@@ -62,3 +62,10 @@ def test_terms_of_the_log(spark, scale):
 
 def test_no_terms(spark):
     assert spelling_groups(spark.createDataFrame([], "term string, freq long")).count() == 0
+
+
+def test_a_sample_has_one_spelling_of_a_search(spark):
+    # made-up statistics
+    stats = [("lighthouse", 9, ["de", "en"]), ("lighthose", 2, ["en", "fr"]), ("harbour", 3, []), ("cat", 1, ["en"])]
+    merged = merge_spellings(spark.createDataFrame(stats, "term string, freq long, langs array<string>")).collect()
+    assert sorted(map(tuple, merged)) == [("cat", 1, ["en"]), ("harbour", 3, []), ("lighthouse", 11, ["de", "en", "fr"])]
