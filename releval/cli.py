@@ -17,9 +17,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from releval.jobs import entities, ingest, labeling, logs, responses, sampling, streams
+from releval.jobs import entities, evaluation, ingest, labeling, logs, responses, sampling, streams
 
-_MODULES = (logs, ingest, streams, sampling, responses, labeling, entities)
+_MODULES = (logs, ingest, streams, sampling, responses, labeling, evaluation, entities)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from releval.operators import evaluation as ev
 from releval.operators import responses as rs
-from releval.session import ensure_checkpoint_dir
-from releval.sources.tables import read_labeling_rows, read_table, scan_search_responses
+from releval.plans.evaluation import write_evaluation_set
+from releval.plans.judgments import SNAPSHOT
+from releval.session import ensure_checkpoint_dir, new_output_dir
+from releval.sources.tables import read_labeling_rows, read_table, scan_entity_snapshot, scan_search_responses
 
 
 def _opinions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +38,10 @@ def synonyms_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     searches = ev.search_precision(classified.withColumn("titles", ev.result_titles(classified)), _opinions(spark, data_dir))
     ensure_checkpoint_dir(spark)
     return ev.mean_difference(searches.checkpoint())
+
+
+def evaluation_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated results from people's ratings and editors' judgments together, as written."""
+    columns = ["term", "language", "result", "rating"]
+    ratings = read_labeling_rows(spark, data_dir).select(columns).unionByName(read_table(spark, data_dir, "rated_results").select(columns))
+    return write_evaluation_set(ratings, scan_entity_snapshot(spark, data_dir, SNAPSHOT, "item"), new_output_dir(spark, "evaluation_set"))

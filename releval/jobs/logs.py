@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from releval.functions.text import normalize_term
 from releval.operators import requests as rq
 from releval.operators import terms as tm
+from releval.operators.sessions import reformulations
 from releval.sources.tables import scan_search_requests
 
 
@@ -149,3 +150,12 @@ def late_request_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("delay").cast("double").alias("max_delay_s"),
         )
     )
+
+
+def search_reformulations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What people search for next, and how many of them found something only then."""
+    kept = ["request_id", "ingested", "dt", "identity", (F.size("hits.page_id") > 0).alias("found")]
+    searches = rq.search_queries(scan_search_requests(spark, data_dir), keep=kept).where("term <> '' AND identity IS NOT NULL")
+    columns = ["identity", "dt", "term", "found"]
+    first = searches.groupBy("request_id").agg(F.min_by(F.struct(*columns), "ingested").alias("s"))
+    return reformulations(first.select("request_id", "s.*"))
