@@ -11,7 +11,7 @@ from releval.plans.ingest import ingest_request_log, read_clean_log
 from releval.sources import schemas
 from releval.sources.tables import scan_search_requests
 from releval.streaming import requests as srq
-from releval.streaming.sinks import FirstCopySink
+from releval.streaming.sinks import BatchUpsertSink, FirstCopySink, read_upserted
 from tests.conftest import data_dir
 from tests.sql_compare import assert_same, sql_rows
 
@@ -111,3 +111,33 @@ def test_first_copies_count_days_alike_in_every_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert sorted(round(r[0], 1) for r in stored) == [9.0, 16.1]
+
+
+def test_finished_batches_are_folded(spark):
+    path, schema, expected = os.path.join(tempfile.mkdtemp(prefix="fold-"), "out"), "k string, n long", {}
+
+    def run(sink, batches):
+        for batch in batches:
+            # made-up counts: each batch updates a few keys
+            rows = {f"k{(batch * step) % 11}": batch * 10 + step for step in (1, 3, 4)}
+            expected.update(rows)
+            sink(spark.createDataFrame(list(rows.items()), schema), batch)
+            assert len([f for f in os.listdir(path) if f.startswith("_batch=")]) <= 5 + (batch >= 12) * 3
+
+    run(BatchUpsertSink(path, ["k"], most=3), range(13))
+    assert dict(map(tuple, read_upserted(spark, path, ["k"], schema).collect())) == expected
+    # After a restart the last batch comes again, and others follow.
+    run(BatchUpsertSink(path, ["k"], most=3), range(12, 20))
+    assert dict(map(tuple, read_upserted(spark, path, ["k"], schema).collect())) == expected
+
+
+def test_a_stream_of_many_batches_with_folds(spark, monkeypatch):
+    d, root = data_dir("odd"), tempfile.mkdtemp(prefix="stream-fold-")
+    log = scan_search_requests(spark, d)
+    # Files in ingested order, as the stream expects them.
+    log.coalesce(1).sortWithinPartitions("ingested").write.option("maxRecordsPerFile", log.count() // 6).parquet(root + "/in")
+    monkeypatch.setattr(jobs, "BatchUpsertSink", lambda out, keys: BatchUpsertSink(out, keys, most=2))
+    stream = spark.readStream.schema(schemas.SEARCH_REQUESTS).option("maxFilesPerTrigger", 1).parquet(root + "/in")
+    terms = jobs.run_upsert(spark, srq.term_counts(stream), root + "/out", root + "/checkpoint", ["term"], "term string, freq bigint")
+    assert_same(terms, d, result_sql("streaming_term_frequencies"))
+    assert len([f for f in os.listdir(root + "/out") if f.startswith("_batch=")]) <= 3
