@@ -111,9 +111,9 @@ def bitmap_of(phrases: DataFrame, columns: list[str], size: int = BITMAP_WORDS)
             hashes = reduce(joined, (batch[c].to_numpy().view(np.uint64) for c in columns))
             yield pd.DataFrame({"place": (hashes % np.uint64(size)).astype(np.int64), "bits": (np.uint64(1) << (hashes >> np.uint64(58))).view(np.int64)})
 
-    rows = phrases.select(*columns).mapInPandas(marked, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toPandas()
+    rows = phrases.select(*columns).mapInPandas(marked, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
     bitmap = np.zeros(size, np.uint64)
-    bitmap[rows["place"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+    bitmap[rows["place"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return bitmap
 
 
