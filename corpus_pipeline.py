@@ -4,6 +4,10 @@ Every stage takes the documents that the one before it has written and returns
 those it keeps: texts of low quality go, one document of each group of
 near-duplicates stays, documents with benchmark items go, secrets are replaced,
 and the sources are mixed by weight.
+
+Documents are told apart by ``doc_id``.  Those without one are never taken for
+copies of others and come once in the mix; those that share one stay or go together.
+A null text counts as empty.
 """
 
 from __future__ import annotations
@@ -31,7 +35,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
     kept = group_near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id IS NULL"))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,8 +52,10 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """A row for every copy of a document that the mix takes, numbered by ``copy``."""
-    taken = mix_sources(docs.withColumn("size", F.regexp_count("text", F.lit(WORD)))).where("copies > 0").select("doc_id", "copies")
-    return docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("copies")
+    mix = mix_sources(docs.withColumn("size", F.regexp_count("text", F.lit(WORD)))).where("copies > 0")
+    taken = docs.join(mix.groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies")), "doc_id")
+    taken = taken.unionByName(docs.where("doc_id IS NULL").withColumn("copies", F.lit(1)))
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("copies")
 
 
 STAGES = [
