@@ -223,4 +223,4 @@ def mine_collocations(
     for group in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(parts))], ["lang"]):
         scored = scored.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("rank") <= top)
     totals = chunks.groupBy("lang").agg(F.sum(F.col("starts") * F.col("times")).alias("n"))
-    return scored.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return scored.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
