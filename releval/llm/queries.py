@@ -115,7 +115,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     its toxic passages in words."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     model = fit_toxicity(_labelled(docs, spark, data_dir, "toxic"))
-    scored = docs.select("doc_id", _held_out().alias("held_out"), model.score("text").alias("score"), model.passages("text").alias("passages"))
+    scored = docs.select("doc_id", _held_out().alias("held_out"), model.judged("text").alias("judged")).select("doc_id", "held_out", "judged.*")
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "passages")
 
 

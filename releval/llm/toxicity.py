@@ -13,6 +13,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -26,12 +27,15 @@ from releval.llm.calibration import isotonic_curve
 STEM, LONGEST = 4, 10
 #: Distinct words that a task counts before it passes them on.
 WORDS_HELD = 300_000
+#: The strengths between which scores are calibrated.
+WEAKEST, STRONGEST = -20.0, 80.0
 WORD = re.compile(r"[^\W\d_]+")
 PASSAGES = T.ArrayType(
     T.StructType(
         [T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()), T.StructField("strength", T.DoubleType())]
     )
 )
+JUDGED = T.StructType().add("score", T.DoubleType()).add("passages", PASSAGES)
 
 
 def maximal_segments(scores: list[tuple[int, float]], gap: float) -> list[tuple[int, int, float]]:
@@ -61,6 +65,22 @@ def stems(word: str) -> list[str]:
     return [word[:n] for n in range(STEM, min(len(word), LONGEST) + 1)] or [word]
 
 
+def strength(n: int, segments: list[tuple[int, int, float]]) -> float:
+    """How far the segments of a text of ``n`` words exceed what its length gives by
+    chance.
+
+    The scores are log-likelihood ratios, so the best of a text of n other
+    words exceeds ln n + x with a probability of about exp(-x), and the sum
+    of the best r exceeds r ln n - ln r! + x about as rarely; the r that
+    tells most counts.  Without segments it is ``WEAKEST``, however short the text.
+    """
+    best, total = WEAKEST, 0.0
+    for r, score in enumerate(sorted((s for _, _, s in segments), reverse=True), 1):
+        total += score - math.log(n + 1) + math.log(r)
+        best = max(best, total)
+    return best
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """``tokens`` has the log-odds of toxic ones and ``gap`` that of all other
@@ -71,65 +91,50 @@ class ToxicityModel:
     knots: np.ndarray
     values: np.ndarray
 
+    @cached_property
+    def heads(self) -> set[str]:
+        """How toxic tokens begin; a word that begins otherwise has none."""
+        return {t[:STEM] for t in self.tokens}
+
     def segments(self, text: str | None) -> tuple[int, list[tuple[int, int, float]]]:
         """The number of words, and the maximal segments in words."""
-        words = WORD.findall((text or "").lower())
-        heads = {t[:STEM] for t in self.tokens}
+        words, heads = WORD.findall((text or "").lower()), self.heads
         scores = [(i, s) for i, w in enumerate(words) if w[:STEM] in heads and (s := next((self.tokens[t] for t in reversed(stems(w)) if t in self.tokens), 0)) > 0]
         return len(words), maximal_segments(scores, self.gap)
 
-    def strength(self, text: str | None) -> float:
-        """How far the text's segments exceed what its length gives by chance.
-
-        The scores are log-likelihood ratios, so the best of a text of n other
-        words exceeds ln n + x with a probability of about exp(-x), and the sum
-        of the best r exceeds r ln n - ln r! + x about as rarely; the r that
-        tells most counts.
-        """
-        n, segments = self.segments(text)
-        best = total = -math.log(n + 1)
-        for r, score in enumerate(sorted((s for _, _, s in segments), reverse=True), 1):
-            total = (total if r > 1 else 0) + score - math.log(n + 1) + math.log(r)
-            best = max(best, total)
-        return best
-
-    def passages(self, text: Column | str, chance: float = 0.05) -> Column:
-        """The toxic passages of each text as (start, end, strength), in words and
-        end exclusive: every maximal segment that a text of its length without
-        toxic passages shows with a probability of at most ``chance``."""
-
-        @F.pandas_udf(PASSAGES)
-        def found(texts: pd.Series) -> pd.Series:
-            rows = []
-            for text in texts:
-                n, segments = self.segments(text)
-                rows.append([{"start": a, "end": b + 1, "strength": s} for a, b, s in segments if s >= math.log((n + 1) / chance)])
-            return pd.Series(rows, dtype=object)
-
-        return found(text)
-
     def raw_score(self, text: Column | str) -> Column:
-        """``strength`` as a column."""
+        """The ``strength`` of each text's segments."""
 
         @F.pandas_udf(T.DoubleType())
         def valued(texts: pd.Series) -> pd.Series:
-            return pd.Series([self.strength(t) for t in texts], dtype=float)
+            return pd.Series([strength(*self.segments(t)) for t in texts], dtype=float)
 
         return valued(text)
 
-    def score(self, text: Column | str) -> Column:
-        """The probability, from 0 to 1, that a text is toxic; a null text counts
-        as empty."""
+    def judged(self, text: Column | str, chance: float = 0.05) -> Column:
+        """Each text's ``score``, the probability that it is toxic, and its toxic
+        ``passages`` as (start, end, strength), in words and end exclusive.
 
-        @F.pandas_udf(T.DoubleType())
-        def scored(texts: pd.Series) -> pd.Series:
-            return pd.Series(np.interp([self.strength(t) for t in texts], self.knots, self.values) if len(texts) else [], dtype=float)
+        A passage is a maximal segment that a text of its length without toxic
+        passages shows with a probability of at most ``chance``.  A null text counts
+        as empty.
+        """
 
-        return scored(text)
+        @F.pandas_udf(JUDGED)
+        def found(texts: pd.Series) -> pd.DataFrame:
+            strengths, passages = [], []
+            for text in texts:
+                n, segments = self.segments(text)
+                strengths.append(strength(n, segments))
+                passages.append([{"start": a, "end": b + 1, "strength": s} for a, b, s in segments if s >= math.log((n + 1) / chance)])
+            scores = np.interp(strengths, self.knots, self.values) if strengths else []
+            return pd.DataFrame({"score": pd.Series(scores, dtype=float), "passages": pd.Series(passages, dtype=object)})
+
+        return found(text)
 
 
 def fit_toxicity(
-    examples: DataFrame, text: str = "text", label: str = "label", key: str = "doc_id", prior: float = 0.05, least_odds: float = 1.0, least_z: float = 6.0, least_share: float = 0.005
+    examples: DataFrame, text: str = "text", label: str = "label", key: str = "doc_id", prior: float = 0.05, least_odds: float = 1.0, least_z: float = 6.0
 ) -> ToxicityModel:
     """Learn from all ``examples`` whose ``label`` is 0 or 1; others are ignored.
 
@@ -137,11 +142,11 @@ def fit_toxicity(
     once per example, so that repetition within one does not make it toxic.  The
     Dirichlet prior adds ``prior`` times a token's count to both sides, divided
     as all words are.  A token is toxic if its log-odds are at least
-    ``least_odds``, if it occurs in toxic examples ``least_z`` standard
-    deviations more often than all words do, and if at least ``least_share`` of
-    them have it; this bounds the number of tokens that the driver gets.
-    Without any example of
-    both labels, every score is the mean label, or 0.5.
+    ``least_odds`` and if it occurs in toxic examples ``least_z`` standard
+    deviations more often than all words do, however few examples that are; all other
+    words share one score.  The driver gets the toxic tokens, whose number is bounded
+    by that of the examples.  Without any example of both labels, every score is the
+    mean label, or 0.5.
     """
     examples = examples.select(
         F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"), F.col(f"`{label}`").cast("double").alias("y"), (F.xxhash64(F.col(f"`{key}`")) % 4 == 0).alias("calibrates")
@@ -169,7 +174,7 @@ def fit_toxicity(
 
     learned = examples.where(~F.col("calibrates"))
     counts = learned.select("text", "y").mapInPandas(counted, "token string, clean long, toxic long").groupBy("token").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).checkpoint()
-    n_toxic, share = examples.agg(F.sum("y"), F.avg("y")).first()
+    share = examples.agg(F.avg("y")).first()[0]
     # Every word has exactly one token that is as long as the shortest.
     words = counts.where(F.length("token") <= STEM).agg(F.sum("clean"), F.sum("toxic")).first()
     if share in (None, 0.0, 1.0) or not words[0] or not words[1]:
@@ -178,11 +183,11 @@ def fit_toxicity(
     usual = words[1] / sum(words)
     odds = F.log((F.col("toxic") + prior * usual * both) / words[1]) - F.log((F.col("clean") + prior * (1 - usual) * both) / words[0])
     surplus = (F.col("toxic") - usual * both) / F.sqrt(usual * (1 - usual) * both)
-    rows = counts.withColumn("odds", odds).where((odds >= least_odds) & (surplus >= least_z) & (F.col("toxic") >= least_share * n_toxic)).collect()
+    rows = counts.withColumn("odds", odds).where((odds >= least_odds) & (surplus >= least_z)).collect()
     tokens = {r["token"]: r["odds"] for r in rows}
     outer = [r for r in rows if not any(t in tokens for t in stems(r["token"])[:-1])]
     in_clean, in_toxic = sum(r["clean"] for r in outer) / words[0], sum(r["toxic"] for r in outer) / words[1]
     gap = min(math.log1p(-min(in_toxic, 0.999)) - math.log1p(-min(in_clean, 0.999)), -1e-4)
     fitted = ToxicityModel(tokens, gap, np.zeros(1), np.array([share]))
-    knots, values = isotonic_curve(examples.where(F.col("calibrates")).select(fitted.raw_score("text").alias("x"), "y"), -20, 80)
+    knots, values = isotonic_curve(examples.where(F.col("calibrates")).select(fitted.raw_score("text").alias("x"), "y"), WEAKEST, STRONGEST, flat=True)
     return ToxicityModel(tokens, gap, knots, values) if len(knots) else fitted

@@ -156,6 +156,34 @@ def test_segments_are_those_of_the_definition():
     assert found == [(0, 4, 6.0), (12, 12, 5.0)]
 
 
+@pytest.mark.parametrize("gap", [-1.0, -0.25])
+def test_segments_as_by_comparing_all_ranges(gap):
+    """A maximal segment is the best range of what the better ones leave, again and again."""
+    draw = random.Random(8)
+
+    def best_ranges(scores, first):
+        ranges = [(sum(scores[a:b]), a - b, a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
+        total, _, a, b = max(ranges, default=(0, 0, 0, 0))
+        if total <= 0:
+            return []
+        return [*best_ranges(scores[:a], first), (first + a, first + b - 1, total), *best_ranges(scores[b:], first + b)]
+
+    for _ in range(60):
+        scores = {i: draw.randint(1, 4000) / 1024 for i in range(24) if draw.random() < 0.3}
+        assert maximal_segments(sorted(scores.items()), gap) == best_ranges([scores.get(i, gap) for i in range(24)], 0)
+
+
+def test_a_toxic_word_that_few_examples_have_is_found(spark):
+    """Made-up examples: a tenth is toxic; one of those in 250 has the word, and no clean one."""
+    rows = [(i, ("snarkel " if i % 2500 == 1 else "grob " if i % 10 == 1 else "") + prose(20), int(i % 10 == 1)) for i in range(20_000)]
+    rows += [(i, None, 0) for i in (20_000, 20_000)]
+    model = fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    texts = spark.createDataFrame([(0, prose(20)), (1, prose(9) + " snarkel " + prose(9)), (2, None), (3, prose(100_000))], "doc_id long, text string")
+    judged = {r[0]: r[1] for r in texts.select("doc_id", model.judged("text")).collect()}
+    assert judged[1]["score"] > 0.5 > max(judged[i]["score"] for i in (0, 2, 3))
+    assert not judged[0]["passages"] and texts.limit(0).select(model.judged("text")).count() == 0
+
+
 def test_classifiers_on_held_out_texts(spark):
     rows = []
     for i in range(400):
@@ -166,7 +194,7 @@ def test_classifiers_on_held_out_texts(spark):
     frame = frame.withColumn("statistics", quality_statistics("loud"))
     learned = frame.where("doc_id % 3 > 0 and doc_id < 400")
     quality, toxic, languages = fit_quality(learned), fit_toxicity(learned, text="rude"), fit_languages(learned)
-    scored = frame.select("doc_id", "label", "lang", quality.score("statistics"), toxic.score("rude"), languages.language(F.col("text"))["lang"]).collect()
+    scored = frame.select("doc_id", "label", "lang", quality.score("statistics"), toxic.judged("rude")["score"], languages.language(F.col("text"))["lang"]).collect()
     for doc, label, lang, good, rude, told in scored:
         assert 0 <= good <= 1 and 0 <= rude <= 1
         if doc >= 400:
