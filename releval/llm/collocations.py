@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from releval.llm.bitmaps import bitmap_of, in_bitmap
 from releval.llm.texts import grouped
 from releval.llm.words import Sums, Words, joined, split_words
 from releval.session import new_output_dir
@@ -35,8 +36,6 @@ GROUP_CHARS = 2_000_000
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 SEPARATORS = b" \t" + PIECE_ENDS
 _ENDS_PIECE = np.isin(np.arange(256), list(PIECE_ENDS))
-#: 64-bit words of the bitmap of frequent phrases.
-BITMAP_WORDS = 1 << 21
 
 
 def parse_chunks(texts: DataFrame, overlap: int) -> DataFrame:
@@ -98,25 +97,6 @@ def phrases_of(batch: pd.DataFrame, length: int, frequent: np.ndarray | None = N
         done += len(group)
 
 
-def in_bitmap(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
-    """Which hashes are in the bitmap, or look as if they were."""
-    return bitmap[hashes % np.uint64(len(bitmap))] >> (hashes >> np.uint64(58)) & np.uint64(1) == 1
-
-
-def bitmap_of(phrases: DataFrame, columns: list[str], size: int = BITMAP_WORDS) -> np.ndarray:
-    """A bitmap of the phrases whose words' hashes are in ``columns``."""
-
-    def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            hashes = reduce(joined, (batch[c].to_numpy().view(np.uint64) for c in columns))
-            yield pd.DataFrame({"place": (hashes % np.uint64(size)).astype(np.int64), "bits": (np.uint64(1) << (hashes >> np.uint64(58))).view(np.int64)})
-
-    rows = phrases.select(*columns).mapInPandas(marked, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
-    bitmap = np.zeros(size, np.uint64)
-    bitmap[rows["place"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
-    return bitmap
-
-
 def frequent_words(chunks: DataFrame, least: int) -> DataFrame:
     """(hash, lang, word, times) of the words that a language has at least ``least`` times."""
 

@@ -9,7 +9,8 @@ only the smallest document keeps a window.
 Most minimisers occur in a single document.  Their windows cannot repeat, so
 they are settled by the minimiser alone and do not travel.  A few minimisers are
 so common that their windows would overload one place; those windows travel
-singly, each by its own digest.
+singly, each by its own digest.  A bitmap of fixed size tells the common minimisers;
+it takes some others for common too, and every task takes the same ones.
 """
 
 from __future__ import annotations
@@ -24,17 +25,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from releval.llm.bitmaps import bitmap_of, in_bitmap
 from releval.llm.cells import whole_cells
 
 #: Words of a window.
 WINDOW = 50
 #: Words of a shingle.
 SHINGLE = 8
-#: At most so many minimisers can count as common: those that hold more than
-#: this part of all (minimiser, document) pairs.
-COMMON = 50_000
-#: No minimiser in fewer documents counts as common.
-LEAST_COMMON = 100
+#: A minimiser in more documents is common.  So no task sorts the windows of more
+#: documents at once, however large the corpus is.
+MOST_DOCUMENTS = 1000
 
 _WORD_MIX, _STEP_MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -87,13 +87,6 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.append(starts[1:], len(values))
 
 
-def among(values: np.ndarray, some: np.ndarray) -> np.ndarray:
-    """Which values are in the sorted array ``some``."""
-    if not len(some):
-        return np.zeros(len(values), bool)
-    return some[np.minimum(np.searchsorted(some, values), len(some) - 1)] == values
-
-
 def words_of(text: str | None) -> list[bytes]:
     """The words of a text in UTF-8, cut at space and the characters 9 to 13."""
     return (text or "").encode("utf-8", "surrogatepass").split()
@@ -102,17 +95,19 @@ def words_of(text: str | None) -> list[bytes]:
 def travelling(words: list[bytes], own: np.ndarray, common: np.ndarray) -> Iterator[tuple[int, int, int, bytes]]:
     """The windows that other documents may have, as (place, start, windows, packed).
 
-    ``own`` has the minimisers that no other document has.  Windows of a
-    ``common`` minimiser are packed singly, as digests.
+    ``own`` has the minimisers that no other document has.  Windows of a minimiser
+    in the bitmap ``common`` are packed singly, as digests.
     """
     minimisers = window_minimisers(words)
-    single, settled = among(minimisers, common), np.isin(minimisers, own)
+    single, settled = in_bitmap(minimisers.view(np.uint64), common), np.isin(minimisers, own)
     for a, b in zip(*(x.tolist() for x in runs(minimisers)), strict=True):
+        if settled[a]:
+            continue
         if single[a]:
             for i in range(a, b):
                 digest = hashlib.blake2b(b" ".join(words[i : i + WINDOW]), digest_size=16).digest()
                 yield int.from_bytes(digest[:8], "little", signed=True), i, 1, digest
-        elif not settled[a]:
+        else:
             yield int(minimisers[a]), a, b - a, b" ".join(words[a : b + WINDOW - 1])
 
 
@@ -204,13 +199,11 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", key: str = "do
 
     counts = docs.mapInPandas(minimisers, "doc long, minimiser long").groupBy("minimiser")
     counts = counts.agg(F.min("doc").alias("doc"), F.max("doc").alias("other"), F.count("*").alias("n")).checkpoint()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    often = counts.where((F.col("doc") < F.col("other")) & (F.col("n") > max(LEAST_COMMON, total / COMMON)))
-    common = np.sort(np.array([r[0] for r in often.select("minimiser").collect()], np.int64))
+    common = docs.sparkSession.sparkContext.broadcast(bitmap_of(counts.where((F.col("doc") < F.col("other")) & (F.col("n") > MOST_DOCUMENTS)), ["minimiser"]))
 
     own = counts.where("doc = other").groupBy("doc").agg(F.collect_list("minimiser").alias("own"))
     docs = docs.withColumn("version", F.xxhash64("text")).join(own, "doc", "left")
-    pieces = docs.mapInPandas(lambda batches: _pieces(batches, common), "place long, doc long, version long, starts array<long>, n long, packed binary")
+    pieces = docs.mapInPandas(lambda batches: _pieces(batches, common.value), "place long, doc long, version long, starts array<long>, n long, packed binary")
     kept = pieces.repartition("place").sortWithinPartitions("place").mapInPandas(_kept, "doc long, version long, run long")
     kept = kept.groupBy("doc", "version").agg(F.collect_list("run").alias("kept"))
     left = docs.join(kept, ["doc", "version"], "left").select("doc", "text", "own", "kept")

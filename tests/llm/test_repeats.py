@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+
 from releval.llm import repeats
 from releval.llm.repeats import WINDOW, remove_repeated_passages
 
@@ -31,7 +33,7 @@ def made_up_documents():
     passages = [prose(n) for n in (49, 50, 51, 120)]
     docs = [(i, f"{prose(rng.randint(0, 90))} {rng.choice(passages)}\n{prose(rng.randint(0, 90))}") for i in range(60)]
     docs += [(100 + i, docs[i][1]) for i in range(0, 60, 7)]
-    return docs + [(200, None), (201, ""), (202, "same " * 300), (203, "same " * 120), (204, passages[3] * 2), (-1, passages[2])]
+    return docs + [(200, None), (201, ""), (202, "same " * 300), (203, "same " * 120), (204, passages[3] * 2), (205, prose(60_000) + " " + passages[2]), (-1, passages[2])]
 
 
 def test_same_as_looking_up_every_window(spark, monkeypatch):
@@ -40,8 +42,10 @@ def test_same_as_looking_up_every_window(spark, monkeypatch):
     want = plain_removal(docs)
     assert {r[0]: tuple(r)[1:] for r in remove_repeated_passages(frame).collect()} == want
     # Shared minimisers now count as common, so their windows travel singly.
-    monkeypatch.setattr(repeats, "LEAST_COMMON", 1)
-    monkeypatch.setattr(repeats, "COMMON", 1 << 40)
+    monkeypatch.setattr(repeats, "MOST_DOCUMENTS", 1)
+    assert {r[0]: tuple(r)[1:] for r in remove_repeated_passages(frame).collect()} == want
+    # A full bitmap takes every minimiser for common.
+    monkeypatch.setattr(repeats, "bitmap_of", lambda rows, columns: np.full(8, (1 << 64) - 1, np.uint64))
     assert {r[0]: tuple(r)[1:] for r in remove_repeated_passages(frame).collect()} == want
 
 
