@@ -29,3 +29,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = links.distinct().checkpoint()
     roots = links.select(F.col("low").alias("node"), F.col("low").alias("root")).distinct()
     return links.select(F.col("high").alias("node"), F.col("low").alias("root")).unionAll(roots)
+
+
+def smallest_keys(members: DataFrame, links: DataFrame) -> DataFrame:
+    """(node, least) for every row of ``members`` (node, least), ``least`` being the
+    smallest of all nodes that links (a, b) connect with it; null only if all are."""
+    linked = connected_components(links).join(members, "node").checkpoint()
+    # Both sides of the join are stored, so Spark can split a component that is large.
+    by_root = linked.groupBy("root").agg(F.min("least").alias("smallest")).checkpoint()
+    found = linked.join(by_root, "root").select("node", "smallest")
+    return members.join(found, "node", "left").select("node", F.coalesce("smallest", "least").alias("least"))

@@ -18,13 +18,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from releval.llm.bitmaps import bitmap_of, in_bitmap
 from releval.llm.cells import links_within, whole_cells
-from releval.llm.components import connected_components
+from releval.llm.components import connected_components, smallest_keys
 from releval.llm.texts import code_points, grouped, unpacked
+from releval.llm.words import mixed
 
 WALKS = 8
 #: Notes sampled from each walk, a byte each.
@@ -186,10 +189,51 @@ def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(_alike(_bytes(a), _bytes(b)), dtype=float)
 
 
-@F.pandas_udf(T.ArrayType(T.LongType()))
-def _band_keys(fingerprints: pd.Series) -> pd.Series:
-    notes = _bytes(fingerprints)[:, _BANDS].astype(np.int64)
-    return pd.Series(list((notes << (8 * np.arange(BAND_NOTES))).sum(axis=2) * BANDS + np.arange(BANDS)), dtype=object)
+def band_cells(fingerprints: DataFrame, shared: Broadcast[np.ndarray] | None = None) -> DataFrame:
+    """(node, cell) for each band of the fingerprints (node, fingerprint): those with equal
+    notes in a band share its cell.  With the bitmap ``shared``, only cells in it."""
+
+    def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            notes = _bytes(batch["fingerprint"])[:, _BANDS].astype(np.uint64)
+            cells = mixed((notes << (8 * np.arange(BAND_NOTES, dtype=np.uint64))).sum(axis=2) * np.uint64(BANDS) + np.arange(BANDS, dtype=np.uint64)).ravel()
+            nodes = np.repeat(batch["node"].to_numpy(), BANDS)
+            kept = np.ones(len(cells), bool) if shared is None else in_bitmap(cells, shared.value)
+            yield pd.DataFrame({"node": nodes[kept], "cell": cells[kept].view(np.int64)})
+
+    return fingerprints.select("node", "fingerprint").mapInPandas(dealt, "node long, cell long")
+
+
+def near_prints(prints: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that connect all fingerprints (node, fingerprint) that share a band
+    and are at least ``least`` alike, directly or over others.
+
+    Most members of a cell are near copies of each other.  So each is compared with the
+    smallest of its cell first.  Only cells that still have members of several groups
+    are compared as a whole.
+    """
+    cells = band_cells(prints).groupBy("cell").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1").select("cell", "centre").checkpoint()
+    shared = prints.sparkSession.sparkContext.broadcast(bitmap_of(cells, ["cell"]))
+    members = band_cells(prints, shared).join(cells, "cell").checkpoint()
+
+    pairs = members.where("node > centre").select("node", "centre").distinct()
+    pairs = pairs.join(prints, "node").join(prints.toDF("centre", "other"), "centre")
+    groups = connected_components(pairs.where(likeness("fingerprint", "other") >= least).select(F.col("node").alias("a"), F.col("centre").alias("b"))).checkpoint()
+
+    rooted = members.join(groups, "node", "left").select("cell", "node", F.coalesce("root", "node").alias("root")).checkpoint()
+    # Of cells with the same members, told by a digest, one is compared.
+    counted = [F.min("root").alias("one"), F.max("root").alias("other"), F.count("*").alias("n"), F.bit_xor("node").alias("digest")]
+    open_ = rooted.groupBy("cell").agg(*counted).where("one < other").groupBy("one", "other", "n", "digest").agg(F.min("cell").alias("cell")).select("cell")
+
+    def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_cells(batches):
+            notes, nodes = _bytes(rows["fingerprint"]), rows["node"].to_numpy()
+            links = links_within(rows["cell"].to_numpy(), lambda i, j, notes=notes: _alike(notes[i], notes[j]) >= least)
+            links = np.array(links, np.int64).reshape(-1, 2)
+            yield pd.DataFrame({"a": nodes[links[:, 0]], "b": nodes[links[:, 1]]})
+
+    rest = rooted.join(open_, "cell").select("cell", "node").join(prints, "node")
+    return rest.repartition("cell").sortWithinPartitions("cell").mapInPandas(linked, "a long, b long").unionAll(groups)
 
 
 def group_by_edits(fingerprints: DataFrame, key: str = "doc_id", fingerprint: str = "fingerprint", least: float = 0.8) -> DataFrame:
@@ -201,22 +245,5 @@ def group_by_edits(fingerprints: DataFrame, key: str = "doc_id", fingerprint: st
     """
     rows = fingerprints.select(F.col(f"`{key}`").alias("key"), F.col(f"`{fingerprint}`").alias("fingerprint"))
     distinct = rows.groupBy(F.xxhash64("fingerprint").alias("node"), "fingerprint").agg(F.min("key").alias("least")).checkpoint()
-    # Dealt out once, for the count and for the rows themselves.
-    bands = distinct.select("node", F.explode(_band_keys("fingerprint")).alias("cell")).repartition("cell")
-    # Only rows that share a band travel with their fingerprint.  Near copies share
-    # most bands; of bands with the same members, told by a digest, one is compared.
-    members = [F.min("node").alias("one"), F.max("node").alias("other"), F.count("*").alias("n"), F.bit_xor("node").alias("digest")]
-    shared = bands.groupBy("cell").agg(*members).where("one < other").groupBy("one", "other", "n", "digest").agg(F.min("cell").alias("cell")).select("cell")
-    members = bands.join(shared, "cell").join(distinct.select("node", "fingerprint"), "node")
-
-    def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for cells in whole_cells(batches):
-            notes, nodes = _bytes(cells["fingerprint"]), cells["node"].to_numpy()
-            links = links_within(cells["cell"].to_numpy(), lambda i, j, notes=notes: _alike(notes[i], notes[j]) >= least)
-            links = np.array(links, np.int64).reshape(-1, 2)
-            yield pd.DataFrame({"a": nodes[links[:, 0]], "b": nodes[links[:, 1]]})
-
-    links = members.repartition("cell").sortWithinPartitions("cell").mapInPandas(linked, "a long, b long")
-    rooted = distinct.select("node", "least").join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    groups = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("group_id")), "root").select("node", "group_id")
-    return fingerprints.join(groups, F.xxhash64(F.col(f"`{fingerprint}`")) == groups["node"]).select(*(fingerprints[f"`{c}`"] for c in fingerprints.columns), "group_id")
+    groups = smallest_keys(distinct.select("node", "least"), near_prints(distinct.select("node", "fingerprint"), least)).toDF("node", "group_id")
+    return fingerprints.join(groups, F.xxhash64(F.col(f"`{fingerprint}`")) == groups["node"]).select(*(fingerprints[f"`{c}`"] for c in fingerprints.columns), groups["group_id"])

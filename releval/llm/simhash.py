@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from releval.llm.cells import links_within, whole_cells
-from releval.llm.components import connected_components
+from releval.llm.components import smallest_keys
 
 #: The lower bit of every segment.
 LOW_BITS = 0x5555555555555555
-#: Fingerprints of a cell that are compared with each other at once; a larger
-#: cell is split on a finer grid.
+#: Fingerprints of a cell that are compared with each other at once; those of a
+#: larger cell go to finer cells.
 CELL = 4096
 
 
@@ -113,13 +113,15 @@ def near_fingerprints(points: DataFrame, distance: int) -> DataFrame:
     """Links (a, b) that connect all distinct values of ``fingerprint`` that differ in
     at most ``distance`` bits, directly or over others of them."""
 
-    def linked(rows: DataFrame, groups: int, most: int | None) -> DataFrame:
-        cells = rows.select("fingerprint", F.explode(grid_cells(segment_counts(F.col("fingerprint")), groups, distance)).alias("cell"))
+    def linked(rows: DataFrame, point: Column, groups: int, most: int | None) -> DataFrame:
+        cells = rows.select("fingerprint", F.explode(grid_cells(point, groups, distance)).alias("cell"))
         return cells.repartition("cell").sortWithinPartitions("cell").mapInPandas(_links_in_cells(distance, most), "a long, b long")
 
-    found = linked(points, 8, CELL).checkpoint()
+    found = linked(points, segment_counts(F.col("fingerprint")), 8, CELL).checkpoint()
     crowded = found.where("b is null").select(F.col("a").alias("fingerprint")).distinct()
-    return found.where("b is not null").unionAll(linked(crowded, 16, None))
+    # The finer cells are cut by the bits themselves, and only 4 * distance bits are
+    # free in each: that bounds their size, however many texts there are.
+    return found.where("b is not null").unionAll(linked(crowded, F.col("fingerprint"), 16, None))
 
 
 def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", distance: int = 4) -> DataFrame:
@@ -133,8 +135,5 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_i
     """
     docs = docs.select(F.col(f"`{key}`").alias("key"), fingerprints(F.col(f"`{text}`")).alias("fingerprint")).checkpoint()
     points = docs.groupBy("fingerprint").agg(F.min("key").alias("least"))
-    roots = connected_components(near_fingerprints(points, distance))
-    rooted = points.join(roots.toDF("fingerprint", "root"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    members = rooted.join(least, "root").select("fingerprint", "component_id")
-    return docs.join(members, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component_id")
+    groups = smallest_keys(points.toDF("node", "least"), near_fingerprints(points, distance)).toDF("fingerprint", "component_id")
+    return docs.join(groups, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component_id")

@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from releval.llm import simhash as simhashes
 from releval.llm.contamination import find_contained_items
-from releval.llm.edits import edit_fingerprint, edit_fingerprints, group_by_edits, likeness
+from releval.llm.edits import BEST, WALKS, edit_fingerprint, edit_fingerprints, group_by_edits, likeness
 from releval.llm.language import fit_languages
 from releval.llm.mixing import mix_sources, mixture_targets
 from releval.llm.quality import fit_quality, quality_statistics
@@ -35,7 +36,9 @@ def docs(spark):
     return spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, key string").repartition(4).cache()
 
 
-def test_near_duplicates_as_by_comparing_all_pairs(docs):
+@pytest.mark.parametrize("crowded", [4096, 2])
+def test_near_duplicates_as_by_comparing_all_pairs(docs, monkeypatch, crowded):
+    monkeypatch.setattr(simhashes, "CELL", crowded)
     texts = {r["doc_id"]: r["text"] for r in docs.collect()}
     prints = {i: simhash(t) for i, t in texts.items()}
     root = {i: i for i in texts}
@@ -116,6 +119,29 @@ def test_fingerprints_of_documents_without_an_id_or_with_the_same(spark):
     assert sorted((r["doc_id"] or 0, r["n_chars"], r["group_id"] or 0) for r in rows) == sorted((i or 0, len(t), i or 0) for i, t in texts)
 
 
+def test_edited_copies_take_the_start_of_the_next_document(spark, tmp_path):
+    texts = {3: prose(40), 8: None, 9: "é😀" * 30, 11: "x", 20: prose(2), 21: prose(40), 35: prose(5_000)}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r for r in document_fingerprints(spark, str(tmp_path)).collect()}
+    ids = sorted(texts)
+    assert sorted(found) == ids
+    for i, after in zip(ids, [*ids[1:], ids[0]], strict=True):
+        text, other = texts[i] or "", texts[after] or ""
+        edited = text[: len(text) - len(text) // 2] + other[: len(text) // 2]
+        own, changed, following = edit_fingerprints([text, edited, other])
+        row = found[i]
+        assert (row["n_chars"], row["edited_sha256"]) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert (row["fingerprint"], row["edited_fingerprint"]) == (own.tobytes().hex(), changed.tobytes().hex())
+
+        def alike(a, b):
+            walks = sorted((x == y).mean() for x, y in zip(a.reshape(WALKS, -1), b.reshape(WALKS, -1), strict=True))
+            return pytest.approx(sum(walks[-BEST:]) / BEST)
+
+        assert row["near_edited"] == alike(own, changed) and row["near_next"] == alike(own, following)
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/none/documents.parquet")
+    assert document_fingerprints(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://www.a.example/x", "<p>é</p>"), (2, "http://b.a.example", "<p>é</p>"), (3, None, None), (4, "bad://[", ""), (5, "http://c.example/", "WARC/1.1\r\n\r\nx\r\n\r\n")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("captured_at", F.timestamp_seconds("page_id"))
