@@ -16,6 +16,8 @@ from releval.session import ensure_checkpoint_dir
 
 #: Terms with fewer characters have no neighbours.
 SHORTEST = 5
+#: Bytes of listed terms that one task sorts, about.
+TASK_BYTES = 100_000_000
 
 
 def _rank(freq: str = "freq", term: str = "term") -> Column:
@@ -27,22 +29,30 @@ def _without(text: Column, place: Column) -> Column:
     return F.concat(F.substring(text, F.lit(1), place - 1), F.substring(text, place + 1, F.length(text)))
 
 
-def better_spellings(stats: DataFrame, shortest: int = SHORTEST) -> DataFrame:
+def better_spellings(stats: DataFrame, shortest: int = SHORTEST, task_bytes: int = TASK_BYTES) -> DataFrame:
     """(term, better) for each term of ``stats`` (term, freq) with a neighbour that ranks
-    better than itself; ``better`` is the best of them."""
-    terms = stats.where((F.length("term") >= shortest) & ~F.col("term").rlike("[0-9]")).select("term", _rank().alias("rank"))
-    places = F.sequence(F.lit(0), F.length("term"))
+    better than itself; ``better`` is the best of them.
+
+    A term of n characters is listed n + 1 times, so the lists are much larger than the
+    terms.  They are dealt to as many tasks as their size needs.
+    """
+    terms = stats.where((F.length("term") >= shortest) & ~F.col("term").rlike("[0-9]")).select(_rank().alias("rank"))
+    # A row has the term and the text that is left of it, and about 100 bytes more.
+    size = terms.agg(F.sum((F.length("rank.term") + 1.0) * (2 * F.octet_length("rank.term") + 100))).first()[0] or 0
+    term = F.col("rank.term")
     # Place 0 lists a term under its whole text.
-    listed = terms.select("term", "rank", F.explode(places).alias("place"))
-    listed = listed.withColumn("left", F.when(F.col("place") == 0, F.col("term")).otherwise(_without(F.col("term"), F.col("place"))))
+    listed = terms.select("rank", F.explode(F.sequence(F.lit(0), F.length(term))).alias("place"))
+    listed = listed.withColumn("left", F.when(F.col("place") == 0, term).otherwise(_without(term, F.col("place"))))
+    # One sort serves both windows.
+    listed = listed.repartition(int(size // task_bytes) + 1, "left").sortWithinPartitions("left", "place")
     whole, by_text = F.col("place") == 0, Window.partitionBy("left")
     # Under one text, a whole term is the neighbour of all that lost a character; those
     # that lost it in the same place are neighbours of each other.
     shorter, longer = F.min(F.when(whole, F.col("rank"))).over(by_text), F.min(F.when(~whole, F.col("rank"))).over(by_text)
     listed = listed.withColumn("other", F.when(whole, longer).otherwise(shorter))
     same_place = F.min("rank").over(Window.partitionBy("left", "place"))
-    best = listed.withColumn("best", F.least(same_place, "other")).groupBy("term").agg(F.min("best").alias("best"))
-    return best.where("best.term <> term").select("term", F.col("best.term").alias("better"))
+    better = listed.withColumn("best", F.least(same_place, "other")).where("best < rank")
+    return better.groupBy(term.alias("term")).agg(F.min("best").alias("best")).select("term", F.col("best.term").alias("better"))
 
 
 def spelling_groups(stats: DataFrame, shortest: int = SHORTEST) -> DataFrame:

@@ -1,11 +1,12 @@
 """Spelling groups against a comparison of all pairs."""
 
 import random
+import re
 
 import pytest
 
 from releval.jobs import sampling as jobs
-from releval.operators.spelling import merge_spellings, spelling_groups
+from releval.operators.spelling import better_spellings, merge_spellings, spelling_groups
 from releval.operators.terms import term_frequencies
 from releval.operators.requests import search_queries
 from releval.sources.tables import scan_search_requests
@@ -60,6 +61,18 @@ def test_terms_of_the_log(spark, scale):
     assert sorted(map(tuple, jobs.term_spelling_groups(spark, d).collect())) == brute_force(freqs)
 
 
+def test_tasks_grow_in_number_with_the_terms(spark):
+    # made-up terms, many of them neighbours
+    draw = random.Random(5)
+    terms = {"".join(draw.choices("abcd", k=8)): draw.randrange(9) for _ in range(2000)}
+    stats = spark.createDataFrame(list(terms.items()), "term string, freq long")
+    whole = sorted(map(tuple, better_spellings(stats).collect()))
+    assert sorted(map(tuple, better_spellings(stats, task_bytes=100_000).collect())) == whole
+    plans = [better_spellings(some, task_bytes=100_000)._jdf.queryExecution().toString() for some in (stats.limit(500), stats)]
+    few, many = (int(re.search(r"hashpartitioning\(left#\d+, (\d+)\), REPARTITION_BY_NUM", plan)[1]) for plan in plans)
+    assert 3 * few < many
+
+
 def test_no_terms(spark):
     assert spelling_groups(spark.createDataFrame([], "term string, freq long")).count() == 0
 
