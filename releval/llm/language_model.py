@@ -3,9 +3,10 @@
 The counts of all n-grams of the corpus are quantised to powers of two, and a
 Bloom filter holds each n-gram together with every power up to its own.  A count
 is read by asking for higher and higher powers until one is missing.  The filter
-grows with the corpus: about two bytes for an n-gram.  It is sent to the workers in
-parts of a fixed size, and a text's counts are complete after the last part, so no
-worker holds more than one part and no n-gram is left out.
+grows with the corpus, about two bytes for an n-gram, so it is in segments of a fixed
+size.  The texts are in parts of a fixed size too.  A part sends its n-grams to their
+segments, where they are counted and then looked up, and gets the answers back: every
+text is read twice and every n-gram is sent once, however large the corpus.
 
 A word's probability is interpolated over the lengths of its context.  The chance
 of a new word after a context of a given count is learned from the corpus itself,
@@ -15,27 +16,28 @@ by leaving each occurrence out once.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from releval.llm.texts import grouped
-from releval.llm.words import Sums, joined, mixed, split_words
+from releval.llm.words import joined, mixed, split_words
 from releval.session import new_output_dir
 
-#: Characters of text whose n-grams one segment of the filter holds, about.
-SEGMENT_CHARS = 8_000_000
+#: Bytes of text whose n-grams one segment of the filter answers for, about.
+SEGMENT_BYTES = 8_000_000
 #: Characters that are tokenized at once.
 GROUP_CHARS = 2_000_000
 #: Filter bits for an n-gram and power, and how many of them are set.
 BITS, SET_BITS = 12, 5
-#: Bytes of the filter that are sent to the workers at once.
-PART_BYTES = 256_000_000
+#: Bytes of text in one part, about.
+PART_BYTES = 16_000_000
 #: Words whose exact counts are sent to the workers at most.
 COMMON_WORDS = 1_000_000
 #: Added to every word's count.
@@ -104,101 +106,106 @@ def powers_in(blocks: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return found
 
 
-@dataclass(frozen=True)
-class CountFilter:
-    """A filter in ``n`` segments, of which the workers have been sent those in ``sent``."""
-
-    n: int
-    sent: dict[int, Broadcast]
-
-    def powers(self, grams: np.ndarray) -> np.ndarray:
-        """The power of each n-gram's count, 0 where the sent segments lack it."""
-        found, segment = np.zeros(len(grams), np.uint8), segment_of(grams, self.n)
-        order = np.argsort(segment, kind="stable")
-        bounds = np.searchsorted(segment[order], np.arange(self.n + 1))
-        for i, blocks in self.sent.items():
-            mine = order[bounds[i] : bounds[i + 1]]
-            found[mine] = powers_in(np.frombuffer(blocks.value, np.uint64), grams[mine])
-        return found
-
-
 def segment_of(grams: np.ndarray, segments: int) -> np.ndarray:
     """The segment of each n-gram."""
     return (mixed(grams) % np.uint64(segments)).astype(np.int64)
 
 
-def count_ngrams(texts: DataFrame, order: int, segments: int) -> DataFrame:
-    """The filter's segments as (segment, blocks, words, counts); the last two have the
-    exact counts of single tokens.  ``texts`` has one column."""
+def text_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
+    """The rows (kept, text, taught) in parts of about so many bytes of text, as (part,
+    bytes, n_taught, rows); the last has a part's rows as compressed Arrow data."""
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = Sums()
+    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        total = current = 0
         for batch in batches:
-            for group in grouped(batch.iloc[:, 0], GROUP_CHARS):
-                grams, _ = token_grams(group, order)
-                sums.add(np.array([START]), np.array([len(group)]), np.zeros(1, np.int8))
-                for n, some in enumerate(grams, 1):
-                    keys, times = np.unique(some, return_counts=True)
-                    sums.add(keys, times, np.full(len(keys), n, np.int8))
-                if sums.combined > sums.gathered:
-                    yield rows(sums)
-        yield rows(sums)
-
-    def rows(sums: Sums) -> pd.DataFrame:
-        keys, times, *length = sums.take()
-        return pd.DataFrame({"segment": segment_of(keys, segments), "gram": keys.view(np.int64), "times": times, "length": length[0] if length else times})
-
-    def built(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[int, Sums] = {}
+            ends = total + np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64))
+            numbers = ends // part_bytes
+            for number in np.unique(numbers):
+                if held and number != current:
+                    yield part(held, current)
+                    held = []
+                first, end = np.searchsorted(numbers, [number, number + 1])
+                held.append(batch.slice(first, end - first))
+                current = number
+            total = ends[-1] if len(ends) else total
+        if held:
+            yield part(held, current)
+
+    def part(held: list[pa.RecordBatch], number: int) -> pa.RecordBatch:
+        table, data = pa.Table.from_batches(held), pa.BufferOutputStream()
+        with pa.ipc.new_stream(data, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_table(table)
+        size, n_taught = (pc.sum(c).as_py() or 0 for c in (pc.binary_length(table["text"]), table["taught"]))
+        name = (TaskContext.get().partitionId() << 40) + int(number)
+        return pa.RecordBatch.from_pydict({"part": [name], "bytes": pa.array([size], pa.int64()), "n_taught": pa.array([n_taught], pa.int64()), "rows": [data.getvalue().to_pybytes()]})
+
+    return rows.mapInArrow(made, "part long, bytes long, n_taught long, rows binary")
+
+
+def part_grams(texts: list[str | None], order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """``token_grams`` of many texts, with the number of each text's tokens."""
+    found, sizes = [], []
+    for group in grouped(texts, GROUP_CHARS):
+        grams, starts = token_grams(group, order)
+        found.append(grams)
+        sizes.append(np.diff(starts, append=len(grams[0])))
+    return [np.concatenate(some) for some in zip(*found, strict=True)], np.concatenate(sizes)
+
+
+def by_segment(grams: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that brings distinct n-grams to their segments, and where each segment starts."""
+    segment = segment_of(grams, segments)
+    order = np.argsort(segment, kind="stable")
+    return order, np.searchsorted(segment[order], np.arange(segments + 1))
+
+
+def count_ngrams(parts: DataFrame, order: int, segments: int) -> DataFrame:
+    """The filter's segments as (segment, blocks, words, counts), of which the last two have
+    the exact counts of single tokens, and what they answer to each part as (segment, part,
+    length, powers): the powers of its distinct n-grams of a length, in their order."""
+
+    def sent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for segment, some in batch.groupby("segment"):
-                sums.setdefault(segment, Sums()).add(some["gram"].to_numpy().view(np.uint64), some["times"].to_numpy(), some["length"].to_numpy())
-        for segment, found in sums.items():
-            grams, times, length = found.take()
-            word = length == 1
-            blocks = filter_blocks(grams, times).tobytes()
-            yield pd.DataFrame({"segment": [segment], "blocks": [blocks], "words": [grams[word].view(np.int64)], "counts": [times[word]]})
-
-    counts = texts.mapInPandas(counted, "segment long, gram long, times long, length byte").repartition(segments, "segment")
-    return counts.mapInPandas(built, "segment long, blocks binary, words array<long>, counts array<long>")
-
-
-def _raised_powers(text: Column, known: Column, part: CountFilter, order: int) -> Column:
-    """``known``, the powers from earlier parts of the filter, with those of this part."""
-
-    @F.pandas_udf(T.BinaryType())
-    def probed(texts: pd.Series, known: pd.Series) -> pd.Series:
-        found: list[bytes] = []
-        for group in grouped(texts, GROUP_CHARS):
-            grams, starts = token_grams(group, order)
-            powers = np.empty((len(grams[0]), order), np.uint8)
-            for i, some in enumerate(grams):
-                # Many n-grams of a group are repeated; each is looked up once.
-                distinct, back = np.unique(some, return_inverse=True)
-                powers[:, i] = part.powers(distinct)[back]
-            for a, b in zip(starts, [*starts[1:], len(powers)], strict=True):
-                before = known.iloc[len(found)]
-                if before is not None:
-                    np.maximum(powers[a:b], np.frombuffer(before, np.uint8).reshape(-1, order), out=powers[a:b])
-                found.append(powers[a:b].tobytes())
-        return pd.Series(found, dtype=object)
-
-    return probed(text, known)
-
-
-def _with_powers(texts: DataFrame, segments: DataFrame, n: int, order: int, part_bytes: int) -> DataFrame:
-    """The texts with ``powers``: for every token, a byte for each n-gram length."""
-    total = segments.agg(F.sum(F.length("blocks"))).first()[0] or 0
-    parts = -(-total // part_bytes) or 1
-    texts = texts.withColumn("powers", F.lit(None).cast("binary"))
-    for part in range(parts):
-        # The driver holds one segment at a time.
-        rows = segments.where(F.col("segment") % parts == part).select("segment", "blocks").toLocalIterator()
-        sent = CountFilter(n, {row["segment"]: texts.sparkSession.sparkContext.broadcast(bytes(row["blocks"])) for row in rows})
-        texts = texts.withColumn("powers", _raised_powers(F.col("text"), F.col("powers"), sent, order))
-        if part < parts - 1:
-            texts = texts.checkpoint()
-    return texts
+            for part, data in zip(batch["part"], batch["rows"], strict=True):
+                rows = pa.ipc.open_stream(data).read_all()
+                grams, sizes = part_grams(rows["text"].to_pylist(), order)
+                taught = np.repeat(pc.fill_null(rows["taught"], False).to_numpy(), sizes)
+                starts = np.array([START]), np.array([pc.sum(rows["taught"]).as_py() or 0])
+                yield packed(part, 0, *starts)
+                for length, some in enumerate(grams, 1):
+                    distinct, back = np.unique(some, return_inverse=True)
+                    yield packed(part, length, distinct, np.bincount(back[taught], minlength=len(distinct)))
+
+    def packed(part: int, length: int, grams: np.ndarray, times: np.ndarray) -> pd.DataFrame:
+        to, bounds = by_segment(grams, segments)
+        grams, times = grams[to], times[to].astype(np.int64)
+        rows = [(i, part, length, grams[a:b].tobytes(), times[a:b].tobytes()) for i, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
+        return pd.DataFrame(rows, columns=["segment", "part", "length", "grams", "times"])
+
+    def answered(asked: pd.DataFrame) -> pd.DataFrame:
+        answers, known = [], []
+        for length, some in asked.groupby("length"):
+            grams, back = np.unique(np.frombuffer(b"".join(some["grams"]), np.uint64), return_inverse=True)
+            times = np.zeros(len(grams), np.int64)
+            np.add.at(times, back, np.frombuffer(b"".join(some["times"]), np.int64))
+            known.append((length, grams[times > 0], times[times > 0]))
+            answers.append((length, some, grams, back))
+        blocks = filter_blocks(*(np.concatenate([k[i] for k in known]) for i in (1, 2)))
+        words, counts = next(((k[1].view(np.int64), k[2]) for k in known if k[0] == 1), ([], []))
+        segment = asked["segment"].iloc[0]
+        rows = [(segment, blocks.tobytes(), words, counts, None, None, None)]
+        for length, some, grams, back in answers:
+            if length:
+                powers = powers_in(blocks, grams)[back]
+                ends = np.cumsum(some["grams"].str.len() // 8)
+                rows += [(segment, None, None, None, part, length, mine.tobytes()) for part, mine in zip(some["part"], np.split(powers, ends[:-1]), strict=True)]
+        return pd.DataFrame(rows, columns=["segment", "blocks", "words", "counts", "part", "length", "powers"]).astype({"part": "Int64", "length": "Int64"})
+
+    asked = parts.select("part", "rows").mapInPandas(sent, "segment long, part long, length long, grams binary, times binary")
+    return asked.repartition(segments, "segment").groupBy("segment").applyInPandas(
+        answered, "segment long, blocks binary, words array<long>, counts array<long>, part long, length long, powers binary"
+    )
 
 
 def _word_counts(words: DataFrame, most: int) -> tuple[Column, tuple[np.ndarray, np.ndarray]]:
@@ -216,28 +223,39 @@ def _word_counts(words: DataFrame, most: int) -> tuple[Column, tuple[np.ndarray,
     return common, (rows["word"].to_numpy(), rows["times"].to_numpy())
 
 
-def _known_words(text: Column, common: Broadcast) -> Column:
-    """The tokens of each text, by the exact counts of common words: how many there are
-    and are known, the sum of the logarithms of the known ones' counts, and the others."""
-    fields = [("n_tokens", T.LongType()), ("n_known", T.LongType()), ("logs", T.DoubleType()), ("others", T.ArrayType(T.LongType()))]
-
-    @F.pandas_udf(T.StructType([T.StructField(*f) for f in fields]))
-    def looked_up(texts: pd.Series) -> pd.DataFrame:
+def _looked_up(parts: DataFrame, answers: DataFrame, kept: T.DataType, order: int, segments: int, common: Broadcast) -> DataFrame:
+    """The rows of all parts as (kept, taught, powers, found).  ``powers`` has a byte for
+    every token and n-gram length.  ``found`` tells of the tokens by the exact counts of
+    common words: how many there are and are known, the sum of the logarithms of the known
+    ones' counts, and the others."""
+    found = T.StructType().add("n_tokens", "long").add("n_known", "long").add("logs", "double").add("others", T.ArrayType(T.LongType()))
+    schema = T.StructType().add("kept", kept).add("taught", "boolean").add("powers", "binary").add("found", found)
+
+    def joined_rows(part: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = pa.ipc.open_stream(part["rows"][0].as_buffer()).read_all()
+        grams, sizes = part_grams(rows["text"].to_pylist(), order)
+        answers = answers.sort_by("segment")
+        powers = np.empty((len(grams[0]), order), np.uint8)
+        for i, some in enumerate(grams):
+            distinct, back = np.unique(some, return_inverse=True)
+            mine = np.empty(len(distinct), np.uint8)
+            mine[by_segment(distinct, segments)[0]] = np.frombuffer(b"".join(answers.filter(pc.equal(answers["length"], i + 1))["powers"].to_pylist()), np.uint8)
+            powers[:, i] = mine[back]
         words, counts = common.value
-        rows = []
-        logs = np.log10(np.append(counts, 1) + PRIOR)
-        for group in grouped(texts, GROUP_CHARS):
-            (tokens,), starts = token_grams(group, 1)
-            tokens = tokens.view(np.int64)
-            at = np.searchsorted(words, tokens)
-            known = np.append(words, 0)[at] == tokens
-            known &= at < len(words)
-            found = np.where(known, logs[at], 0.0)
-            for a, b in zip(starts, [*starts[1:], len(tokens)], strict=True):
-                rows.append((b - a, known[a:b].sum(), found[a:b].sum(), tokens[a:b][~known[a:b]]))
-        return pd.DataFrame(rows, columns=[name for name, _ in fields])
-
-    return looked_up(text)
+        tokens = grams[0].view(np.int64)
+        at = np.searchsorted(words, tokens)
+        known = (np.append(words, 0)[at] == tokens) & (at < len(words))
+        logs = np.where(known, np.log10(np.append(counts, 1) + PRIOR)[at], 0.0)
+        ends = np.cumsum(sizes)
+        starts = ends - sizes
+        others = np.concatenate([[0], np.cumsum(~known)])
+        columns = [sizes, np.add.reduceat(known, starts, dtype=np.int64), np.add.reduceat(logs, starts)]
+        columns = [*map(pa.array, columns), pa.ListArray.from_arrays(pa.array(others[[0, *ends]], pa.int32()), tokens[~known])]
+        powers = pa.array([powers[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())
+        rows = rows.select(["kept", "taught"]).append_column("powers", powers)
+        return rows.append_column("found", pa.StructArray.from_arrays(columns, found.names))
+
+    return parts.select("part", "rows").groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(joined_rows, schema)
 
 
 def _new_word_rates(taught: DataFrame, order: int) -> np.ndarray:
@@ -299,20 +317,23 @@ def score_texts(
     one of these names are replaced.
     """
     spark, made = docs.sparkSession, ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    taught = docs.where(teaches).select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    chars, n_texts = taught.agg(F.sum(F.length("text")), F.count("*")).first()
-    n = (chars or 0) // SEGMENT_CHARS + 1
+    kept = [c for c in docs.columns if c != text and c not in made]
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("kept"), F.col(f"`{text}`").alias("text"), teaches.alias("taught"))
+    path = new_output_dir(spark, "text-parts")
+    text_parts(rows, part_bytes).write.parquet(path)
+    parts = spark.read.parquet(path)
+    size, n_texts = parts.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.coalesce(F.sum("n_taught"), F.lit(0))).first()
+    n = size // SEGMENT_BYTES + 1
     path = new_output_dir(spark, "ngram-counts")
-    count_ngrams(taught, order, n).write.parquet(path)
+    count_ngrams(parts, order, n).write.parquet(path)
     segments = spark.read.parquet(path)
     words = segments.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).select(F.col("w.words").alias("word"), F.col("w.counts").alias("times"))
     total, distinct = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
     common, sent = _word_counts(words, common_words)
 
-    kept = [c for c in docs.columns if c != text and c not in made]
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("kept"), F.col(f"`{text}`").alias("text"), teaches.alias("taught"))
-    rows = _with_powers(rows, segments, n, order, part_bytes)
-    scored = rows.select("kept", "taught", "powers", _known_words(F.col("text"), spark.sparkContext.broadcast(sent)).alias("found"), F.monotonically_increasing_id().alias("row")).checkpoint()
+    answers = segments.where("part IS NOT NULL").select("part", "segment", "length", "powers")
+    scored = _looked_up(parts, answers, rows.schema["kept"].dataType, order, n, spark.sparkContext.broadcast(sent))
+    scored = scored.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     # Words that are not common are few in every text and have few occurrences each.
     others = scored.select("row", F.explode("found.others").alias("word")).join(words.where(~common), "word")
     others = others.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("times") + PRIOR)).alias("more_logs"))

@@ -36,7 +36,7 @@ def test_exact_columns_and_better_scores(spark):
     counts = Counter(t for i, text, _ in rows if i % 10 for t in tokens(text))
     total, distinct = sum(counts.values()), len(counts)
     results = []
-    # Many parts of the filter, and words that are too many to be sent, change nothing.
+    # Many parts of text, and words that are too many to be sent, change nothing.
     for limits in ({}, {"part_bytes": 3000, "common_words": 20}):
         found = {r["doc_id"]: r for r in lm.score_texts(docs, taught, **limits).collect()}
         for i, text, _ in rows:
@@ -50,6 +50,21 @@ def test_exact_columns_and_better_scores(spark):
     assert sum(r["score"] for r in new) > 0.8 * sum(r["base_score"] for r in new)
 
 
+def test_work_is_in_proportion_to_the_texts(spark, monkeypatch):
+    # Many parts and segments take no further passes over the texts.
+    docs = spark.createDataFrame(made_up_texts(), "doc_id long, text string, score double").repartition(3)
+    jobs = []
+    for part_bytes, segment_bytes in ((10**7, 10**7), (3000, 50_000)):
+        monkeypatch.setattr(lm, "SEGMENT_BYTES", segment_bytes, raising=False)
+        group = f"passes-{part_bytes}"
+        spark.sparkContext.setJobGroup(group, "scores")
+        found = lm.score_texts(docs, F.col("doc_id") % 10 != 0, part_bytes=part_bytes).collect()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+        assert len(found) == len(made_up_texts())
+    assert abs(jobs[0] - jobs[1]) <= 3, jobs
+
+
 def test_filter_returns_every_count():
     random = np.random.default_rng(1)
     grams = random.integers(0, 2**63, 50_000).astype(np.uint64)
