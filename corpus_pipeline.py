@@ -27,9 +27,8 @@ from releval.sources.tables import read_table
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
-    scored = docs.withColumn("statistics", quality_statistics("text"))
-    model = learned_quality(scored.select("doc_id", "statistics"), data_dir)
-    return scored.where(model.score("statistics") >= GOOD_QUALITY).select(docs.columns)
+    statistics = docs.select("doc_id", quality_statistics("text").alias("statistics")).checkpoint()
+    return docs.where(learned_quality(statistics, data_dir).text_score("text") >= GOOD_QUALITY)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

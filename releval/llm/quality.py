@@ -28,6 +28,9 @@ STATISTICS = (
     "distinct_words", "distinct_lines", "top_word",
 )
 
+#: Characters whose statistics are taken at once; a task needs some 20 bytes for each.
+GROUP_CHARS = 1_000_000
+
 _MARKS = frozenset(map(ord, ".,;:!?'\"()-"))
 #: Class of each code point below 0x3000: 1 upper-case, 2 digit, 3 symbol,
 #: 4 punctuation, 5 white space, 0 anything else; higher ones count as 0.
@@ -62,7 +65,7 @@ def text_statistics(texts: list[str]) -> np.ndarray:
 def quality_statistics(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """The ``STATISTICS`` of each text; a null text counts as empty."""
     for batch in texts:
-        rows = [row for group in grouped(batch) for row in text_statistics(group)]
+        rows = [row for group in grouped(batch, GROUP_CHARS) for row in text_statistics(group)]
         yield pd.Series(rows, dtype=object)
 
 
@@ -106,6 +109,18 @@ class QualityModel:
 
         return scored(statistics)
 
+    def text_score(self, text: Column | str) -> Column:
+        """The ``score`` of whole texts, a null one counting as empty.  One Python worker
+        reads and scores them, where ``quality_statistics`` and ``score`` need one each."""
+
+        @F.pandas_udf(T.DoubleType())
+        def scored(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for batch in texts:
+                raw = [self.raw(text_statistics(group)) for group in grouped(batch, GROUP_CHARS)]
+                yield pd.Series(np.interp(np.concatenate(raw), self.knots, self.values) if raw else [], dtype=float)
+
+        return scored(text)
+
 
 def fit_quality(
     examples: DataFrame, statistics: str = "statistics", label: str = "label", key: str = "doc_id", n_features: int = 256, width: float = 4.0, ridge: float = 1e-3, seed: int = 7

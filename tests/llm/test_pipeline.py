@@ -1,6 +1,7 @@
 """The stages that make a training corpus, on made-up documents."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -52,6 +53,12 @@ def test_every_stage_takes_effect(spark, folder):
     assert copies[None] == 1 and copies[205] % 2 == 0 and max(copies.values()) <= 6
 
 
+def test_texts_are_scored_by_one_python_worker(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    plan = cp.good_quality(spark, docs, folder)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"^[ :+*()\d-]*ArrowEvalPython", plan, re.M)) == 1, plan
+
+
 def test_all_stages_together_and_no_documents(spark, folder, tmp_path):
     made = cp.run(spark, folder)
     assert {3, None} <= set(ids(made)) and not {60, 200, 201, 202} & set(ids(made))
