@@ -27,13 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from releval.llm.texts import grouped
-from releval.llm.words import joined, mixed, split_words
+from releval.llm.words import Sums, joined, mixed, split_words
 from releval.session import new_output_dir
 
 #: Bytes of text whose n-grams one segment of the filter answers for, about.
 SEGMENT_BYTES = 8_000_000
-#: Characters that are tokenized at once.
-GROUP_CHARS = 2_000_000
+#: Characters that are tokenized at once; each takes some 40 bytes meanwhile.
+GROUP_CHARS = 500_000
 #: Filter bits for an n-gram and power, and how many of them are set.
 BITS, SET_BITS = 12, 5
 #: Bytes of text in one part, about.
@@ -143,14 +143,15 @@ def text_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
     return rows.mapInArrow(made, "part long, bytes long, n_taught long, rows binary")
 
 
-def part_grams(texts: list[str | None], order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """``token_grams`` of many texts, with the number of each text's tokens."""
-    found, sizes = [], []
-    for group in grouped(texts, GROUP_CHARS):
-        grams, starts = token_grams(group, order)
-        found.append(grams)
-        sizes.append(np.diff(starts, append=len(grams[0])))
-    return [np.concatenate(some) for some in zip(*found, strict=True)], np.concatenate(sizes)
+def gram_groups(rows: pa.Table, order: int) -> Iterator[tuple[pa.Table, list[np.ndarray], np.ndarray]]:
+    """The rows (kept, taught) of a part in groups, each with the ``token_grams`` of its
+    texts and the number of each text's tokens.  What a group needs beside them is gone
+    before the next one is read."""
+    at = 0
+    for texts in grouped((text.as_py() for text in rows["text"]), GROUP_CHARS):
+        grams, starts = token_grams(texts, order)
+        yield rows.select(["kept", "taught"]).slice(at, len(texts)), grams, np.diff(starts, append=len(grams[0]))
+        at += len(texts)
 
 
 def by_segment(grams: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
@@ -169,19 +170,25 @@ def count_ngrams(parts: DataFrame, order: int, segments: int) -> DataFrame:
         for batch in batches:
             for part, data in zip(batch["part"], batch["rows"], strict=True):
                 rows = pa.ipc.open_stream(data).read_all()
-                grams, sizes = part_grams(rows["text"].to_pylist(), order)
-                taught = np.repeat(pc.fill_null(rows["taught"], False).to_numpy(), sizes)
                 starts = np.array([START]), np.array([pc.sum(rows["taught"]).as_py() or 0])
-                yield packed(part, 0, *starts)
-                for length, some in enumerate(grams, 1):
-                    distinct, back = np.unique(some, return_inverse=True)
-                    yield packed(part, length, distinct, np.bincount(back[taught], minlength=len(distinct)))
-
-    def packed(part: int, length: int, grams: np.ndarray, times: np.ndarray) -> pd.DataFrame:
+                yield from packed(part, 0, *starts)
+                counted = [Sums() for _ in range(order)]
+                for group, grams, sizes in gram_groups(rows, order):
+                    taught = np.repeat(pc.fill_null(group["taught"], False).to_numpy(), sizes)
+                    for times, some in zip(counted, grams, strict=True):
+                        distinct, back = np.unique(some, return_inverse=True)
+                        times.add(distinct, np.bincount(back[taught], minlength=len(distinct)))
+                for length, times in enumerate(counted, 1):
+                    yield from packed(part, length, *times.take())
+
+    def packed(part: int, length: int, grams: np.ndarray, times: np.ndarray) -> Iterator[pd.DataFrame]:
         to, bounds = by_segment(grams, segments)
-        grams, times = grams[to], times[to].astype(np.int64)
-        rows = [(i, part, length, grams[a:b].tobytes(), times[a:b].tobytes()) for i, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
-        return pd.DataFrame(rows, columns=["segment", "part", "length", "grams", "times"])
+        # An eighth at a time, as each frame is copied on its way out.
+        for some in np.array_split(np.arange(segments), 8):
+            places = [(i, to[bounds[i] : bounds[i + 1]]) for i in some.tolist() if bounds[i] < bounds[i + 1]]
+            rows = [(i, part, length, grams[at].tobytes(), times[at].astype(np.int64).tobytes()) for i, at in places]
+            if rows:
+                yield pd.DataFrame(rows, columns=["segment", "part", "length", "grams", "times"])
 
     def answered(asked: pd.DataFrame) -> pd.DataFrame:
         answers, known = [], []
@@ -228,32 +235,38 @@ def _looked_up(parts: DataFrame, answers: DataFrame, kept: T.DataType, order: in
     every token and n-gram length.  ``found`` tells of the tokens by the exact counts of
     common words: how many there are and are known, the sum of the logarithms of the known
     ones' counts, and the others."""
-    found = T.StructType().add("n_tokens", "long").add("n_known", "long").add("logs", "double").add("others", T.ArrayType(T.LongType()))
-    schema = T.StructType().add("kept", kept).add("taught", "boolean").add("powers", "binary").add("found", found)
+    found_type = T.StructType().add("n_tokens", "long").add("n_known", "long").add("logs", "double").add("others", T.ArrayType(T.LongType()))
+    schema = T.StructType().add("kept", kept).add("taught", "boolean").add("powers", "binary").add("found", found_type)
 
     def joined_rows(part: pa.Table, answers: pa.Table) -> pa.Table:
-        rows = pa.ipc.open_stream(part["rows"][0].as_buffer()).read_all()
-        grams, sizes = part_grams(rows["text"].to_pylist(), order)
+        groups = list(gram_groups(pa.ipc.open_stream(part["rows"][0].as_buffer()).read_all(), order))
         answers = answers.sort_by("segment")
-        powers = np.empty((len(grams[0]), order), np.uint8)
-        for i, some in enumerate(grams):
-            distinct, back = np.unique(some, return_inverse=True)
+        powers = [np.empty((len(grams[0]), order), np.uint8) for _, grams, _ in groups]
+        for i in range(order):
+            found = [(some, back.astype(np.int32)) for some, back in (np.unique(grams[i], return_inverse=True) for _, grams, _ in groups)]
+            # Asked for counts, numpy sorts, which is many times faster here than its hash table.
+            distinct, _ = np.unique(np.concatenate([some for some, _ in found]), return_counts=True)
             mine = np.empty(len(distinct), np.uint8)
             mine[by_segment(distinct, segments)[0]] = np.frombuffer(b"".join(answers.filter(pc.equal(answers["length"], i + 1))["powers"].to_pylist()), np.uint8)
-            powers[:, i] = mine[back]
+            for to, (some, back) in zip(powers, found, strict=True):
+                to[:, i] = mine[np.searchsorted(distinct, some)][back]
+        return pa.concat_tables([with_found(rows, grams[0].view(np.int64), sizes, some) for (rows, grams, sizes), some in zip(groups, powers, strict=True)])
+
+    def with_found(rows: pa.Table, tokens: np.ndarray, sizes: np.ndarray, powers: np.ndarray) -> pa.Table:
         words, counts = common.value
-        tokens = grams[0].view(np.int64)
-        at = np.searchsorted(words, tokens)
-        known = (np.append(words, 0)[at] == tokens) & (at < len(words))
-        logs = np.where(known, np.log10(np.append(counts, 1) + PRIOR)[at], 0.0)
+        distinct, back = np.unique(tokens, return_inverse=True)
+        at = np.searchsorted(words, distinct)[back]
+        known = at < len(words)
+        known[known] = words[at[known]] == tokens[known]
+        logs = np.zeros(len(tokens))
+        logs[known] = np.log10(counts[at[known]] + PRIOR)
         ends = np.cumsum(sizes)
         starts = ends - sizes
         others = np.concatenate([[0], np.cumsum(~known)])
         columns = [sizes, np.add.reduceat(known, starts, dtype=np.int64), np.add.reduceat(logs, starts)]
         columns = [*map(pa.array, columns), pa.ListArray.from_arrays(pa.array(others[[0, *ends]], pa.int32()), tokens[~known])]
         powers = pa.array([powers[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())
-        rows = rows.select(["kept", "taught"]).append_column("powers", powers)
-        return rows.append_column("found", pa.StructArray.from_arrays(columns, found.names))
+        return rows.append_column("powers", powers).append_column("found", pa.StructArray.from_arrays(columns, found_type.names))
 
     return parts.select("part", "rows").groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(joined_rows, schema)
 

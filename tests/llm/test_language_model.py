@@ -3,9 +3,11 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +67,17 @@ def test_work_is_in_proportion_to_the_texts(spark, monkeypatch):
     assert abs(jobs[0] - jobs[1]) <= 3, jobs
 
 
+def test_memory_for_reading_a_part_is_that_of_a_group():
+    peaks = []
+    for n in (200, 1600):
+        rows = pa.table({"kept": range(n), "text": ["some words of a text " * 250] * n, "taught": [True] * n})
+        tracemalloc.start()
+        assert sum(sizes.sum() for _, _, sizes in lm.gram_groups(rows, 2)) == n * 1251
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.2 * peaks[0] < 60_000_000, peaks
+
+
 def test_filter_returns_every_count():
     random = np.random.default_rng(1)
     grams = random.integers(0, 2**63, 50_000).astype(np.uint64)
