@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from releval.llm.bitmaps import bitmap_of, in_bitmap
 from releval.llm.cells import links_within, whole_cells
-from releval.llm.components import connected_components, smallest_keys
+from releval.llm.components import smallest_keys
 from releval.llm.texts import code_points, grouped, unpacked
 from releval.llm.words import mixed
 
@@ -206,21 +206,34 @@ def band_cells(fingerprints: DataFrame, shared: Broadcast[np.ndarray] | None = N
 
 def near_prints(prints: DataFrame, least: float) -> DataFrame:
     """Links (a, b) that connect all fingerprints (node, fingerprint) that share a band
-    and are at least ``least`` alike, directly or over others.
+    and are at least ``least`` alike, directly or over others.  Rows may repeat.
 
     Most members of a cell are near copies of each other.  So each is compared with the
     smallest of its cell first.  Only cells that still have members of several groups
-    are compared as a whole.
+    are compared as a whole.  Of the fingerprints, those without a common cell stay
+    where they are.
     """
-    cells = band_cells(prints).groupBy("cell").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1").select("cell", "centre").checkpoint()
-    shared = prints.sparkSession.sparkContext.broadcast(bitmap_of(cells, ["cell"]))
-    members = band_cells(prints, shared).join(cells, "cell").checkpoint()
+    broadcast = prints.sparkSession.sparkContext.broadcast
+    repeated = broadcast(bitmap_of(band_cells(prints).groupBy("cell").count().where("count > 1"), ["cell"]))
+    members = band_cells(prints, repeated).distinct().checkpoint()
+    cells = members.groupBy("cell").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1").select("cell", "centre")
+    members = members.join(cells, "cell").checkpoint()
+    sharing = broadcast(bitmap_of(members, ["node"]))
+
+    @F.pandas_udf(T.BooleanType())
+    def shares(nodes: pd.Series) -> pd.Series:
+        return pd.Series(in_bitmap(nodes.to_numpy().view(np.uint64), sharing.value))
+
+    prints = prints.where(shares("node")).select("node", "fingerprint").distinct().checkpoint()
 
     pairs = members.where("node > centre").select("node", "centre").distinct()
     pairs = pairs.join(prints, "node").join(prints.toDF("centre", "other"), "centre")
-    groups = connected_components(pairs.where(likeness("fingerprint", "other") >= least).select(F.col("node").alias("a"), F.col("centre").alias("b"))).checkpoint()
+    near = pairs.where(likeness("fingerprint", "other") >= least).select(F.col("node").alias("a"), F.col("centre").alias("b")).checkpoint()
 
-    rooted = members.join(groups, "node", "left").select("cell", "node", F.coalesce("root", "node").alias("root")).checkpoint()
+    # Two steps to smaller nodes lead most members of a group to the same one.
+    step = near.groupBy("a").agg(F.min("b").alias("b"))
+    roots = step.toDF("node", "next").join(step.toDF("next", "root"), "next", "left").select("node", F.coalesce("root", "next").alias("root"))
+    rooted = members.join(roots, "node", "left").select("cell", "node", F.coalesce("root", "node").alias("root")).checkpoint()
     # Of cells with the same members, told by a digest, one is compared.
     counted = [F.min("root").alias("one"), F.max("root").alias("other"), F.count("*").alias("n"), F.bit_xor("node").alias("digest")]
     open_ = rooted.groupBy("cell").agg(*counted).where("one < other").groupBy("one", "other", "n", "digest").agg(F.min("cell").alias("cell")).select("cell")
@@ -233,7 +246,7 @@ def near_prints(prints: DataFrame, least: float) -> DataFrame:
             yield pd.DataFrame({"a": nodes[links[:, 0]], "b": nodes[links[:, 1]]})
 
     rest = rooted.join(open_, "cell").select("cell", "node").join(prints, "node")
-    return rest.repartition("cell").sortWithinPartitions("cell").mapInPandas(linked, "a long, b long").unionAll(groups)
+    return rest.repartition("cell").sortWithinPartitions("cell").mapInPandas(linked, "a long, b long").unionAll(near)
 
 
 def group_by_edits(fingerprints: DataFrame, key: str = "doc_id", fingerprint: str = "fingerprint", least: float = 0.8) -> DataFrame:
@@ -243,7 +256,8 @@ def group_by_edits(fingerprints: DataFrame, key: str = "doc_id", fingerprint: st
     Equal fingerprints are compared once.  Keys may be null or repeated; a null key is
     never the smallest, unless a group has no other.
     """
-    rows = fingerprints.select(F.col(f"`{key}`").alias("key"), F.col(f"`{fingerprint}`").alias("fingerprint"))
-    distinct = rows.groupBy(F.xxhash64("fingerprint").alias("node"), "fingerprint").agg(F.min("key").alias("least")).checkpoint()
-    groups = smallest_keys(distinct.select("node", "least"), near_prints(distinct.select("node", "fingerprint"), least)).toDF("node", "group_id")
-    return fingerprints.join(groups, F.xxhash64(F.col(f"`{fingerprint}`")) == groups["node"]).select(*(fingerprints[f"`{c}`"] for c in fingerprints.columns), groups["group_id"])
+    rows = fingerprints.withColumn("node", F.xxhash64(F.col(f"`{fingerprint}`"))).checkpoint()
+    prints = rows.select("node", F.col(f"`{fingerprint}`").alias("fingerprint"))
+    keys = rows.groupBy("node").agg(F.min(F.col(f"`{key}`")).alias("least"))
+    groups = smallest_keys(keys, near_prints(prints, least)).toDF("node", "group_id")
+    return rows.join(groups, "node").select(*(rows[f"`{c}`"] for c in fingerprints.columns), "group_id")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from releval.llm.collocations import mine_collocations
 from releval.llm.contamination import find_contained_items
-from releval.llm.edits import fingerprints_with_edited_copy, group_by_edits
+from releval.llm.edits import edit_fingerprint, fingerprints_with_edited_copy, group_by_edits
 from releval.llm.folds import fold
 from releval.llm.language import fit_languages
 from releval.llm.language_model import score_texts
@@ -42,14 +42,15 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, base.alias("base_sha256"), span_list(F.col("secrets")).alias("spans"))
 
 
-def with_next(docs: DataFrame) -> DataFrame:
-    """Documents with the ``next_id`` and ``next_text`` of the document with the next
-    larger id; after the last comes the first.  Of documents with one id, each is
+def with_next(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Documents (doc_id, digest, text) with the ``next_text`` of the document with the
+    next larger id; after the last comes the first.  Of documents with one id, each is
     followed by another of them or by the next id's; those without an id come before
-    all others.
+    all others.  Also their ``group_id`` from ``groups`` (doc_id, digest, group_id).
 
     Ids are cut into ranges that start at an id of the table.  A range also gets
-    the document that starts the one after it, so each is ordered by itself.
+    the document that starts the one after it, so each is ordered by itself.  Groups
+    go to the ranges of their documents, so that texts move only once.
     """
     ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     starts = docs.agg(F.percentile_approx("doc_id", [i / ranges for i in range(ranges)], 100 * ranges), F.min("doc_id")).first()
@@ -57,21 +58,27 @@ def with_next(docs: DataFrame) -> DataFrame:
     starts = sorted({*(starts[0] or []), *([] if starts[1] is None else [starts[1]])})
     place = F.greatest(F.size(F.filter(F.lit(starts or [0]), lambda s: s <= F.col("doc_id"))) - 1, F.lit(0))
     before = F.pmod(F.col("place") - 1, F.lit(max(len(starts), 1)))
-    docs = docs.select("doc_id", "text", place.alias("place"))
-    heads = docs.where(F.col("doc_id").isin(starts)).select("doc_id", "text", before.alias("place"), F.lit(True).alias("head"))
+    docs = docs.select("doc_id", "digest", "text", place.alias("place"))
+    heads = docs.where(F.col("doc_id").isin(starts)).select("doc_id", "digest", "text", before.alias("place"), F.lit(True).alias("head"))
+    found = groups.select("doc_id", "digest", place.alias("place"), F.struct("group_id").alias("found"))
+    rows = docs.withColumn("head", F.lit(False)).unionByName(heads).unionByName(found, allowMissingColumns=True)
+    # A document's group comes right before it.
+    alike = Window.partitionBy("place").orderBy("doc_id", "digest", F.col("head").isNotNull())
+    rows = rows.withColumn("found", F.last("found", ignorenulls=True).over(alike)).where("head is not null")
     ordered = Window.partitionBy("place").orderBy("head", "doc_id", "text")
-    rows = docs.withColumn("head", F.lit(False)).unionByName(heads)
-    return rows.select("*", F.lead("doc_id").over(ordered).alias("next_id"), F.lead("text").over(ordered).alias("next_text")).where("not head").drop("place", "head")
+    return rows.withColumn("next_text", F.lead("text").over(ordered)).where("not head").select("doc_id", "text", "next_text", "found.group_id")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edit fingerprints of every document and of an edited copy, whose second half is
     replaced by the start of the next document, and how alike they are.  Also the
     group of documents that few edits connect."""
-    docs = with_next(read_table(spark, data_dir, "documents").select("doc_id", packed(F.coalesce("text", F.lit(""))).alias("text")))
-    prints = docs.select("doc_id", fingerprints_with_edited_copy("text", "next_text").alias("made")).select("doc_id", "made.*").checkpoint()
-    return group_by_edits(prints).select(
-        "doc_id", "n_chars", "edited_sha256", F.lower(F.hex("fingerprint")).alias("fingerprint"), F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"), "near_edited", "near_next", "group_id"
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", F.xxhash64(text).alias("digest"), text.alias("text"))
+    groups = group_by_edits(docs.select("doc_id", "digest", edit_fingerprint("text").alias("fingerprint")))
+    docs = with_next(docs.withColumn("text", packed("text")), groups)
+    return docs.select("doc_id", fingerprints_with_edited_copy("text", "next_text").alias("made"), "group_id").select(
+        "doc_id", "made.n_chars", "made.edited_sha256", F.lower(F.hex("made.fingerprint")).alias("fingerprint"), F.lower(F.hex("made.edited_fingerprint")).alias("edited_fingerprint"), "made.near_edited", "made.near_next", "group_id"
     )
 
 

@@ -142,6 +142,16 @@ def test_edited_copies_take_the_start_of_the_next_document(spark, tmp_path):
     assert document_fingerprints(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_fingerprints_are_made_where_the_texts_meet_and_move_no_more(spark, tmp_path):
+    text = prose(200)
+    texts = [(5, text), (7, prose(90)), (7, text), (9, text[:-1]), (None, text), (12, None)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = document_fingerprints(spark, str(tmp_path))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan.split("fingerprints_with_edited_copy")[0]
+    assert sorted((r["doc_id"] or 0, r["n_chars"], r["group_id"]) for r in found.collect()) == sorted((i or 0, len(t or ""), 5 if t and t[:50] == text[:50] else i) for i, t in texts)
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://www.a.example/x", "<p>é</p>"), (2, "http://b.a.example", "<p>é</p>"), (3, None, None), (4, "bad://[", ""), (5, "http://c.example/", "WARC/1.1\r\n\r\nx\r\n\r\n")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("captured_at", F.timestamp_seconds("page_id"))
