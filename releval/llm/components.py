@@ -20,17 +20,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = None
     while (now := links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()) != state:
         state = now
-        both = links.unionAll(links.select(F.col("low").alias("high"), F.col("high").alias("low"))).toDF("node", "next")
+        both = _both(links, ("high", "low"), ("low", "high")).toDF("node", "next")
         least = both.groupBy("node").agg(F.least(F.min("next"), F.first("node")).alias("root"))
         links = both.where("next > node").join(least, "node").select(F.col("next").alias("high"), F.col("root").alias("low")).distinct()
         least = links.groupBy("high").agg(F.min("low").alias("root"))
         stars = links.join(least, "high").select("high", "low", "root")
-        links = stars.select("high", F.col("root").alias("low")).unionAll(stars.where("low > root").select(F.col("low").alias("high"), F.col("root").alias("low")))
-        links = links.distinct().checkpoint()
+        links = _both(stars, ("high", "root"), ("low", "root")).toDF("high", "low").where("high > low").distinct().checkpoint()
     roots = links.select(F.col("low").alias("node"), F.col("low").alias("root")).distinct()
     return links.select(F.col("high").alias("node"), F.col("low").alias("root")).unionAll(roots)
 
 
+def _both(rows: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """A row for each of the pairs of columns, made in one pass; a union would take a
+    pass, and tasks of its own, for each."""
+    return rows.select(F.inline(F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs))))
+
+
 def smallest_keys(members: DataFrame, links: DataFrame) -> DataFrame:
     """(node, least) for every row of ``members`` (node, least), ``least`` being the
     smallest of all nodes that links (a, b) connect with it; null only if all are."""
