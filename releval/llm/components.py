@@ -2,40 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: So many links at most are followed in memory, once the others are contracted.
+FEW = 100_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """(node, root) for every node of the links (a, b), ``root`` being the smallest
-    node that can be reached.
+def contractions(links: DataFrame) -> Iterator[DataFrame]:
+    """Steps (node, to) that lead all nodes that the links (a, b) connect to the same one
+    of them, if they are taken one after the other.  A node that a step does not have
+    stays.
 
-    Links are turned, round by round, into stars around the smallest node known
-    so far (large-star and small-star), which takes a number of rounds that
-    grows with the logarithm of the longest path.  Every round is written to
-    the checkpoint folder.  Links with a null end or from a node to itself say
-    nothing and are ignored.
+    In each round every node goes to its lowest neighbour, if that is lower than itself,
+    and the links go with their nodes.  Most then link a node with itself and are done.
+    After the first round, what is low is drawn anew each time, so that the number of
+    rounds grows with the logarithm of the longest path, whatever its order.  Links
+    with a null end or from a node to itself say nothing and are ignored.
     """
-    links = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high > low").distinct().checkpoint()
-    state = None
-    while (now := links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()) != state:
-        state = now
-        both = links.unionAll(links.select(F.col("low").alias("high"), F.col("high").alias("low"))).toDF("node", "next")
-        least = both.groupBy("node").agg(F.least(F.min("next"), F.first("node")).alias("root"))
-        links = both.where("next > node").join(least, "node").select(F.col("next").alias("high"), F.col("root").alias("low")).distinct()
-        least = links.groupBy("high").agg(F.min("low").alias("root"))
-        stars = links.join(least, "high").select("high", "low", "root")
-        links = stars.select("high", F.col("root").alias("low")).unionAll(stars.where("low > root").select(F.col("low").alias("high"), F.col("root").alias("low")))
-        links = links.distinct().checkpoint()
-    roots = links.select(F.col("low").alias("node"), F.col("low").alias("root")).distinct()
-    return links.select(F.col("high").alias("node"), F.col("low").alias("root")).unionAll(roots)
+    spark, turn = links.sparkSession, 0
+    links = _distinct(links)
+    while True:
+
+        def rank(node: str, turn: int = turn) -> Column:
+            return F.xxhash64(F.lit(turn), node) if turn else F.col(node)
+
+        falls = rank("a") > rank("b")
+        links = links.select(F.when(falls, F.col("a")).otherwise(F.col("b")).alias("high"), F.when(falls, F.col("b")).otherwise(F.col("a")).alias("low"))
+        step = links.groupBy("high").agg(F.min_by("low", rank("low")).alias("to")).toDF("node", "to").checkpoint()
+        yield step
+        links = links.join(step.toDF("high", "a"), "high").select("a", "low").join(step.toDF("low", "to"), "low", "left")
+        links = _distinct(links.select("a", F.coalesce("to", "low").alias("b")))
+        rest = links.head(FEW + 1)
+        if len(rest) <= FEW:
+            break
+        turn += 1
+    if rest:
+        nodes, ends = np.unique(np.array(rest, np.int64), return_inverse=True)
+        lowest = nodes[_lowest(ends.reshape(-1, 2), len(nodes))]
+        yield F.broadcast(spark.createDataFrame(pa.table({"node": nodes, "to": lowest})))
+
+
+def _distinct(links: DataFrame) -> DataFrame:
+    return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
+
+
+def _lowest(links: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the ``nodes``, which are numbered, the lowest that links lead to."""
+    lowest = np.arange(nodes)
+    while True:
+        a, b = lowest[links].T
+        if (a == b).all():
+            return lowest
+        np.minimum.at(lowest, np.maximum(a, b), np.minimum(a, b))
+        while (lowest != (further := lowest[lowest])).any():
+            lowest = further
 
 
 def smallest_keys(members: DataFrame, links: DataFrame) -> DataFrame:
     """(node, least) for every row of ``members`` (node, least), ``least`` being the
     smallest of all nodes that links (a, b) connect with it; null only if all are."""
-    linked = connected_components(links).join(members, "node").checkpoint()
+    rows = members.select("node", "least", F.col("node").alias("root"))
+    for step in contractions(links):
+        rows = rows.join(step.toDF("root", "to"), "root", "left").select("node", "least", F.coalesce("to", "root").alias("root"))
+    rows = rows.checkpoint()
     # Both sides of the join are stored, so Spark can split a component that is large.
-    by_root = linked.groupBy("root").agg(F.min("least").alias("smallest")).checkpoint()
-    found = linked.join(by_root, "root").select("node", "smallest")
-    return members.join(found, "node", "left").select("node", F.coalesce("smallest", "least").alias("least"))
+    by_root = rows.groupBy("root").agg(F.min("least").alias("smallest")).checkpoint()
+    return rows.join(by_root, "root").select("node", F.col("smallest").alias("least"))

@@ -216,6 +216,8 @@ def near_prints(prints: DataFrame, least: float) -> DataFrame:
     broadcast = prints.sparkSession.sparkContext.broadcast
     repeated = broadcast(bitmap_of(band_cells(prints).groupBy("cell").count().where("count > 1"), ["cell"]))
     members = band_cells(prints, repeated).distinct().checkpoint()
+    # Every executor holds a bitmap on its disk until it is destroyed.
+    repeated.destroy()
     cells = members.groupBy("cell").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1").select("cell", "centre")
     members = members.join(cells, "cell").checkpoint()
     sharing = broadcast(bitmap_of(members, ["node"]))
@@ -225,6 +227,7 @@ def near_prints(prints: DataFrame, least: float) -> DataFrame:
         return pd.Series(in_bitmap(nodes.to_numpy().view(np.uint64), sharing.value))
 
     prints = prints.where(shares("node")).select("node", "fingerprint").distinct().checkpoint()
+    sharing.destroy()
 
     pairs = members.where("node > centre").select("node", "centre").distinct()
     pairs = pairs.join(prints, "node").join(prints.toDF("centre", "other"), "centre")
@@ -232,7 +235,7 @@ def near_prints(prints: DataFrame, least: float) -> DataFrame:
 
     # Two steps to smaller nodes lead most members of a group to the same one.
     step = near.groupBy("a").agg(F.min("b").alias("b"))
-    roots = step.toDF("node", "next").join(step.toDF("next", "root"), "next", "left").select("node", F.coalesce("root", "next").alias("root"))
+    roots = step.toDF("node", "next").join(step.toDF("next", "root"), "next", "left").select("node", F.coalesce("root", "next").alias("root")).checkpoint()
     rooted = members.join(roots, "node", "left").select("cell", "node", F.coalesce("root", "node").alias("root")).checkpoint()
     # Of cells with the same members, told by a digest, one is compared.
     counted = [F.min("root").alias("one"), F.max("root").alias("other"), F.count("*").alias("n"), F.bit_xor("node").alias("digest")]
@@ -240,13 +243,14 @@ def near_prints(prints: DataFrame, least: float) -> DataFrame:
 
     def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_cells(batches):
-            notes, nodes = _bytes(rows["fingerprint"]), rows["node"].to_numpy()
+            notes = _bytes(rows["fingerprint"])
             links = links_within(rows["cell"].to_numpy(), lambda i, j, notes=notes: _alike(notes[i], notes[j]) >= least)
-            links = np.array(links, np.int64).reshape(-1, 2)
-            yield pd.DataFrame({"a": nodes[links[:, 0]], "b": nodes[links[:, 1]]})
+            found = pd.DataFrame(rows["root"].to_numpy()[np.array(links, np.int64).reshape(-1, 2)], columns=["a", "b"])
+            yield found[found["a"] != found["b"]].drop_duplicates()
 
-    rest = rooted.join(open_, "cell").select("cell", "node").join(prints, "node")
-    return rest.repartition("cell").sortWithinPartitions("cell").mapInPandas(linked, "a long, b long").unionAll(near)
+    # What is near the smallest of its cell has the same root or is in an open cell with it.
+    rest = rooted.join(open_, "cell").select("cell", "node", "root").join(prints, "node")
+    return rest.repartition("cell").sortWithinPartitions("cell").mapInPandas(linked, "a long, b long").unionAll(roots.toDF("a", "b"))
 
 
 def group_by_edits(fingerprints: DataFrame, key: str = "doc_id", fingerprint: str = "fingerprint", least: float = 0.8) -> DataFrame:
